@@ -11,7 +11,7 @@ strings, which reads them as unreadable amounts just as the Spark decoder does.
 from __future__ import annotations
 
 # Decoded payments: one row per record, members read by JSON type.
-_DECODED_PAYMENTS = r"""
+_DECODED_PAYMENTS_TEMPLATE = r"""
 msg AS (
   SELECT kafka_partition, kafka_offset, ingest_ts, decode(value) AS raw_payload FROM payment_messages
 ), fixed AS (
@@ -41,7 +41,7 @@ msg AS (
 ), routed AS (
   SELECT *,
     CASE WHEN event_id IS NULL OR order_id IS NULL OR amount IS NULL OR gateway IS NULL OR status IS NULL
-              OR event_timestamp IS NULL THEN 'invalid_schema'
+              OR event_timestamp IS NULL{future} THEN 'invalid_schema'
          WHEN event_timestamp < ingest_ts - INTERVAL 120 SECOND THEN 'late_arrival'
          ELSE 'on_time' END AS route
   FROM decoded
@@ -55,6 +55,13 @@ msg AS (
   ) WHERE rn = 1
 )"""
 
+# The batch routing has no limit on future event times; the streaming monitor
+# rejects event times more than 2 minutes ahead of arrival.
+_DECODED_PAYMENTS = _DECODED_PAYMENTS_TEMPLATE.replace("{future}", "")
+_STREAM_DECODED_PAYMENTS = _DECODED_PAYMENTS_TEMPLATE.replace(
+    "{future}", " OR event_timestamp > ingest_ts + INTERVAL 2 MINUTE"
+)
+
 _DECODED_ORDERS = r"""
 omsg AS (
   SELECT kafka_partition, kafka_offset, ingest_ts, decode(value) AS raw_payload FROM order_messages
@@ -502,3 +509,61 @@ SELECT i.incident_id, i.gateway, d.attempts, d.failures,
   CASE WHEN o.n > 0 THEN o.f / o.n END AS baseline_rate
 FROM gateway_incidents i JOIN during d USING (incident_id) LEFT JOIN outside o ON o.gateway = i.gateway"""
 
+
+
+# Streaming monitor outputs, routed with the 2-minute future limit.
+_SPAY = _with(_STREAM_DECODED_PAYMENTS)
+_SPAY_ORD = _with(_STREAM_DECODED_PAYMENTS, _DECODED_ORDERS)
+
+PAYMENT_ARCHIVE_STREAM_SQL = _SPAY + f"""SELECT {_DECODED_COLUMNS},
+  CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS event_date FROM on_time"""
+
+GATEWAY_METRICS_STREAM_SQL = GATEWAY_METRICS_5MIN_SQL.replace(_PAY, _SPAY, 1)
+
+DEAD_LETTER_METRICS_STREAM_SQL = _SPAY + """, counted AS (
+  SELECT CASE WHEN event_timestamp IS NULL OR event_timestamp > ingest_ts + INTERVAL 2 MINUTE THEN ingest_ts
+              ELSE event_timestamp END AS t, reason FROM dead
+)
+SELECT time_bucket(INTERVAL 5 MINUTE, t) AS window_start, time_bucket(INTERVAL 5 MINUTE, t) + INTERVAL 5 MINUTE AS window_end,
+  reason, count(*) AS event_count
+FROM counted GROUP BY 1, 2, 3"""
+
+STREAM_PAYMENTS_DEDUPLICATED_SQL = PAYMENTS_DEDUPLICATED_SQL.replace(_PAY, _SPAY, 1)
+
+STREAM_FAILURE_ALERTS_SQL = _SPAY + f""", gm AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, event_timestamp) AS window_start,
+    time_bucket(INTERVAL 5 MINUTE, event_timestamp) + INTERVAL 5 MINUTE AS window_end, gateway, {_METRICS}
+  FROM on_time GROUP BY 1, 2, 3
+)
+SELECT window_start, window_end, gateway, total_payments, failed_payments, failure_rate,
+  CASE WHEN failure_rate >= 0.5 THEN 'critical' ELSE 'warning' END AS band
+FROM gm WHERE failure_rate >= 0.3 AND total_payments >= 1"""
+
+STREAM_ORDER_RECONCILIATION_SQL = (
+    _SPAY_ORD
+    + """, timely AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingest_ts, kafka_partition, kafka_offset) AS rn
+    FROM orders_decoded WHERE valid AND ingest_ts <= event_timestamp + INTERVAL 30 MINUTE
+  ) WHERE rn = 1
+),"""
+    + _RECON.replace("FROM first_orders", "FROM timely")
+    + " SELECT * FROM recon"
+)
+
+ORDER_INGEST_STREAM_SQL = _ORD + """SELECT kafka_partition, kafka_offset, ingest_ts, event_id, event_type, event_timestamp,
+  order_id, customer_id, amount, currency, items_count, CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM orders_decoded WHERE valid"""
+
+MONITOR_STREAM_FANOUT_SQL = _SPAY + "SELECT route, count(*) AS records FROM routed GROUP BY route"
+
+STREAM_RESTART_RECOVERY_SQL = _SPAY + """, gm AS (
+  SELECT DISTINCT time_bucket(INTERVAL 5 MINUTE, event_timestamp), gateway FROM on_time
+), dm AS (
+  SELECT DISTINCT time_bucket(INTERVAL 5 MINUTE, CASE WHEN event_timestamp IS NULL
+    OR event_timestamp > ingest_ts + INTERVAL 2 MINUTE THEN ingest_ts ELSE event_timestamp END), reason FROM dead
+)
+SELECT 'archive' AS output, count(*) AS rows FROM on_time
+UNION ALL SELECT 'dead_letters', count(*) FROM dead
+UNION ALL SELECT 'gateway_metrics', count(*) FROM gm
+UNION ALL SELECT 'dead_letter_metrics', count(*) FROM dm"""
