@@ -567,3 +567,21 @@ SELECT 'archive' AS output, count(*) AS rows FROM on_time
 UNION ALL SELECT 'dead_letters', count(*) FROM dead
 UNION ALL SELECT 'gateway_metrics', count(*) FROM gm
 UNION ALL SELECT 'dead_letter_metrics', count(*) FROM dm"""
+
+ROUTE_CONSERVATION_SQL = _PAY + """, gm AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, event_timestamp) AS w, gateway, count(*) AS n FROM on_time GROUP BY 1, 2
+), dm AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, coalesce(event_timestamp, ingest_ts)) AS w, reason, count(*) AS n FROM dead GROUP BY 1, 2
+), checks AS (
+  SELECT 'records_vs_routes' AS "check", (SELECT count(*) FROM payment_messages) AS "left",
+         (SELECT count(*) FROM routed) AS "right"
+  UNION ALL SELECT 'on_time_vs_gateway_totals', (SELECT count(*) FROM on_time), (SELECT CAST(sum(n) AS BIGINT) FROM gm)
+  UNION ALL SELECT 'dead_letters_vs_counts', (SELECT count(*) FROM dead), (SELECT CAST(sum(n) AS BIGINT) FROM dm)
+)
+SELECT "check", "left", "right", "left" = "right" AS holds FROM checks"""
+
+PAYMENT_MONITOR_BACKFILL_SQL = _PAY + "SELECT route, count(*) AS records FROM routed GROUP BY route"
+
+METRICS_SNAPSHOT_UPSERT_SQL = GATEWAY_METRICS_LATEST_SQL
+
+DEAD_LETTER_SNAPSHOT_UPSERT_SQL = DEAD_LETTER_METRICS_LATEST_SQL

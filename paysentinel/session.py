@@ -24,15 +24,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
+
+    Where the setting is unset, a folder under the session's warehouse
+    directory (``spark.sql.warehouse.dir``, shared storage on a cluster) is
+    used and recorded in the session, so later jobs of the session agree.
+    """
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables or keep "
-            "streaming state need a shared folder visible to every executor"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_paysentinel_checkpoints"
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return root.rstrip("/")
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from paysentinel.plans import metrics, orders, payments, reference_sql as ref, reports, serving
+from paysentinel.plans import metrics, monitor_jobs, orders, payments, reference_sql as ref, reports, serving
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -56,6 +56,10 @@ CASES = {
     "incident_alert_lead": (reports.incident_alert_lead, ref.INCIDENT_ALERT_LEAD_SQL),
     "alert_incident_match": (reports.alert_incident_match, ref.ALERT_INCIDENT_MATCH_SQL),
     "gateway_incident_impact": (reports.gateway_incident_impact, ref.GATEWAY_INCIDENT_IMPACT_SQL),
+    "route_conservation": (monitor_jobs.route_conservation, ref.ROUTE_CONSERVATION_SQL),
+    "payment_monitor_backfill": (monitor_jobs.payment_monitor_backfill, ref.PAYMENT_MONITOR_BACKFILL_SQL),
+    "metrics_snapshot_upsert": (monitor_jobs.metrics_snapshot_upsert, ref.METRICS_SNAPSHOT_UPSERT_SQL),
+    "dead_letter_snapshot_upsert": (monitor_jobs.dead_letter_snapshot_upsert, ref.DEAD_LETTER_SNAPSHOT_UPSERT_SQL),
 }
 
 ORDERED = {"series_failure_rate", "series_amount", "series_payments", "series_dead_letters", "top_customers", "top_retry_orders"}
