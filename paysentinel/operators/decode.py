@@ -21,7 +21,11 @@ def decode_records(messages: DataFrame, contract: RecordContract, keep: list[str
     keep = keep or []
     raw = F.col("value").cast("string")
     staged = messages.select(*POSITION, *keep, raw.alias("raw_payload"))
-    parsed = staged.select("*", parse_payload(F.col("raw_payload"), contract).alias("_p"))
+    # The parse sits in a generator (one output row per input row) so that the
+    # optimizer cannot inline it into every filter and projection that reads a
+    # member: each payload is parsed exactly once.
+    once = F.inline(F.array(F.struct(parse_payload(F.col("raw_payload"), contract).alias("_p"))))
+    parsed = staged.select("*", once)
     members = [read_member(F.col("_p"), n, k).alias(n) for n, k in contract.fields]
     return parsed.select(*POSITION, *keep, "raw_payload", *members)
 

@@ -37,17 +37,29 @@ def _repeated_keys(df: DataFrame, key: str, other: str) -> DataFrame:
 
 
 def duplicate_deliveries(decoded: DataFrame) -> DataFrame:
-    """Event ids delivered in more than one record, with delivery counts and spread."""
+    """Event ids delivered in more than one record, with delivery counts and spread.
+
+    One pass, two partial aggregates: records are first reduced to one row
+    per (event id, payload text) carrying its count, arrival range and the set
+    of topic partitions it came through (bounded by the topic's partition
+    count), so copies of one event collapse inside each map task; the second
+    aggregate per event id then counts distinct payloads exactly.
+    """
     rows = decoded.filter(F.col("event_id").isNotNull()).select("event_id", "raw_payload", "ingest_ts", "kafka_partition")
-    repeated = rows.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("event_id")
-    dupes = rows.join(repeated, "event_id", "left_semi")
-    return dupes.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("raw_payload").alias("distinct_payloads"),
-        F.min("ingest_ts").alias("first_ingest_ts"),
-        F.max("ingest_ts").alias("last_ingest_ts"),
-        F.count_distinct("kafka_partition").alias("partitions"),
+    per_payload = rows.groupBy("event_id", "raw_payload").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("ingest_ts").alias("_first"),
+        F.max("ingest_ts").alias("_last"),
+        F.collect_set("kafka_partition").alias("_parts"),
+    )
+    per_event = per_payload.groupBy("event_id").agg(
+        F.sum("_n").alias("deliveries"),
+        F.count("raw_payload").alias("distinct_payloads"),
+        F.min("_first").alias("first_ingest_ts"),
+        F.max("_last").alias("last_ingest_ts"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_parts")))).cast("long").alias("partitions"),
     )
+    return per_event.filter(F.col("deliveries") > 1)
 
 
 def top_retry_orders(valid: DataFrame, k: int = 20) -> DataFrame:

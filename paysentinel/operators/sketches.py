@@ -81,7 +81,10 @@ def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, epsilon: float = 0
     """
     capacity = math.ceil(1.0 / epsilon)
     schema = f"{key} string, count long, n long"
-    summaries = df.select(key).mapInPandas(_misra_gries(capacity, key), schema)
+    from paysentinel.session import materialize
+
+    # The summaries are read three times (total, merge, cut): compute them once.
+    summaries = materialize(df.select(key).mapInPandas(_misra_gries(capacity, key), schema))
     total = summaries.agg(F.sum("n")).scalar()
     merged = summaries.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("count").alias("count"))
     kth = merged.orderBy(F.col("count").desc()).limit(capacity + 1)

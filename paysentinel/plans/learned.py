@@ -10,6 +10,7 @@ from paysentinel.operators import models
 from paysentinel.plans.metrics import gateway_metrics_5min
 from paysentinel.plans.payments import payments_deduplicated
 from paysentinel.plans.serving import gateway_metrics_latest
+from paysentinel.session import materialize
 from paysentinel.sources.tables import read_incidents
 
 UTC = dt.timezone.utc
@@ -26,7 +27,9 @@ def outage_detector(spark: SparkSession, folder: str, cutoff: dt.datetime = PAYM
 
 
 def payment_failure_model(spark: SparkSession, folder: str, cutoff: dt.datetime = FAILURE_MODEL_CUTOFF) -> DataFrame:
-    return models.payment_failure_model(payments_deduplicated(spark, folder), cutoff)
+    columns = ["kafka_partition", "kafka_offset", "event_timestamp", "order_id", "payment_id", "gateway", "currency", "amount", "status"]
+    # Fitting reads the rows several times (indexers, encoder, optimizer, scoring): decode them once.
+    return models.payment_failure_model(materialize(payments_deduplicated(spark, folder).select(*columns)), cutoff)
 
 
 def failure_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:

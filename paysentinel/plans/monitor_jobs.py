@@ -12,7 +12,7 @@ from paysentinel.operators import changelog, metrics, routing, snapshot
 from paysentinel.operators.envelope import envelope
 from paysentinel.plans.payments import routed
 from paysentinel.plans.serving import dead_letter_log, gateway_log
-from paysentinel.session import configure, ensure_spark_checkpoint, new_job_dir
+from paysentinel.session import configure, ensure_spark_checkpoint, materialize, new_job_dir
 from paysentinel.sources.tables import read_messages
 
 
@@ -37,7 +37,8 @@ def route_conservation(spark: SparkSession, folder: str) -> DataFrame:
     Evaluating the result fails the run (``raise_error``) when a check does not hold.
     """
     configure(spark)
-    r = routed(spark, folder)
+    columns = ["route", "event_timestamp", "ingest_ts", "gateway", "status", "amount"]
+    r = materialize(routed(spark, folder).select(*columns))
     on_time = routing.on_time(r)
     dead = routing.dead_letters(r)
     records = read_messages(spark, folder).agg(F.count(F.lit(1)).alias("v"))

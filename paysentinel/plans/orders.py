@@ -9,7 +9,7 @@ from paysentinel.operators import reconcile as rec
 from paysentinel.operators.decode import decode_orders, first_valid_order_per_id
 from paysentinel.operators.sketches import distinct_customers_per_hour
 from paysentinel.plans.payments import payments_deduplicated, payments_on_time
-from paysentinel.session import configure
+from paysentinel.session import configure, materialize
 from paysentinel.sources.tables import ORDER_MESSAGES, read_messages
 
 
@@ -23,8 +23,19 @@ def first_orders(spark: SparkSession, folder: str) -> DataFrame:
     return first_valid_order_per_id(orders_decoded(spark, folder))
 
 
+ORDER_COLUMNS = ["order_id", "event_id", "event_timestamp", "amount", "currency", "customer_id"]
+PAYMENT_COLUMNS = ["order_id", "kafka_partition", "kafka_offset", "event_timestamp", "amount", "currency", "status"]
+
+
+def reconciliation_inputs(spark: SparkSession, folder: str):
+    """First valid order per id and on-time payments, each decoded once and checkpointed (both are read twice)."""
+    orders = materialize(first_orders(spark, folder).select(*ORDER_COLUMNS))
+    payments = materialize(payments_on_time(spark, folder).select(*PAYMENT_COLUMNS))
+    return orders, payments
+
+
 def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return rec.reconcile(first_orders(spark, folder), payments_on_time(spark, folder))
+    return rec.reconcile(*reconciliation_inputs(spark, folder))
 
 
 def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +43,7 @@ def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_payment_latency(spark: SparkSession, folder: str) -> DataFrame:
-    return rec.order_payment_latency(first_orders(spark, folder), payments_on_time(spark, folder))
+    return rec.order_payment_latency(*reconciliation_inputs(spark, folder))
 
 
 def customer_payment_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from paysentinel.operators import sketches
 from paysentinel.plans import metrics as metric_plans
 from paysentinel.plans import payments as pay
 from paysentinel.plans import serving
+from paysentinel.session import materialize
 from paysentinel.sources.tables import read_incidents
 
 
@@ -21,7 +22,8 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_retry_orders(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    return rep.top_retry_orders(pay.payments_valid(spark, folder), k)
+    valid = materialize(pay.payments_valid(spark, folder).select("order_id", "event_id", "status", "gateway", "event_timestamp"))
+    return rep.top_retry_orders(valid, k)
 
 
 def order_attempt_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +47,8 @@ def future_dated_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_id_reuse(spark: SparkSession, folder: str) -> DataFrame:
-    return rep.payment_id_reuse(pay.payments_valid(spark, folder))
+    valid = materialize(pay.payments_valid(spark, folder).select("payment_id", "event_id", "order_id", "event_timestamp"))
+    return rep.payment_id_reuse(valid)
 
 
 def partition_lateness(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,4 +101,5 @@ def alert_incident_match(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gateway_incident_impact(spark: SparkSession, folder: str) -> DataFrame:
-    return inc.gateway_incident_impact(read_incidents(spark, folder), pay.payments_on_time(spark, folder))
+    on_time = materialize(pay.payments_on_time(spark, folder).select("gateway", "event_timestamp", "status"))
+    return inc.gateway_incident_impact(read_incidents(spark, folder), on_time)

@@ -49,3 +49,14 @@ def ensure_spark_checkpoint(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/paysentinel/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where a job reads the same decoded records along several branches:
+    the records are decoded once, and a lost executor is recovered from the
+    checkpoint files instead of by decoding the topic again.
+    """
+    ensure_spark_checkpoint(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -45,10 +45,23 @@ def _as_instants(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.col(c).cast("timestamp").alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
+def spread_for_decode(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding at least one task per core.
+
+    A large topic export scans as many splits as it has row groups and this
+    is a no-op; a small export stored as one row group would otherwise be
+    decoded by a single task, so it is spread round-robin over the cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, folder: str, name: str = PAYMENT_MESSAGES) -> DataFrame:
     """A landed topic: kafka_partition, kafka_offset, key, value, ingest_ts."""
     df = read_table(spark, folder, name).select("kafka_partition", "kafka_offset", "key", "value", "ingest_ts")
-    return _as_instants(df, ["ingest_ts"])
+    return spread_for_decode(_as_instants(df, ["ingest_ts"]))
 
 
 def read_gateway_log(spark: SparkSession, folder: str) -> DataFrame:
