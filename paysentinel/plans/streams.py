@@ -19,7 +19,8 @@ from paysentinel.streaming import monitor, results
 def _deploy(spark: SparkSession, folder: str, job: str):
     configure(spark)
     layout = monitor.MonitorLayout(new_job_dir(spark, job))
-    routed = monitor.routed_stream(table_stream(spark, folder, PAYMENT_MESSAGES))
+    spread = spark.sparkContext.defaultParallelism
+    routed = monitor.routed_stream(table_stream(spark, folder, PAYMENT_MESSAGES), spread=spread)
     return layout, routed
 
 

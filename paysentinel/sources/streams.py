@@ -22,12 +22,15 @@ def kafka_message_stream(
     topic: str,
     starting_offsets: str = "earliest",
     options: dict[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` from an explicit start position, as topic-record columns.
 
     ``starting_offsets`` is ``earliest``, ``latest`` or a per-partition offsets
     JSON; pass the same value to every query that must start together.  The
-    broker's record timestamp becomes ``ingest_ts``.
+    broker's record timestamp becomes ``ingest_ts``.  Decoding is CPU-bound,
+    so each micro-batch is split into at least ``min_partitions`` tasks
+    (default: the cluster's parallelism), whatever the topic's partition count.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -35,6 +38,7 @@ def kafka_message_stream(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "true")
+        .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
     )
     for k, v in (options or {}).items():
         reader = reader.option(k, v)

@@ -59,8 +59,18 @@ class MonitorLayout:
         return f"{self.root}/checkpoints/{job}"
 
 
-def routed_stream(messages: DataFrame, max_future_seconds: float = routing.MAX_FUTURE_SECONDS) -> DataFrame:
-    """Decode and route a stream of payment records, with the stream's ``max_future`` rule."""
+def routed_stream(
+    messages: DataFrame, max_future_seconds: float = routing.MAX_FUTURE_SECONDS, spread: int | None = None
+) -> DataFrame:
+    """Decode and route a stream of payment records, with the stream's ``max_future`` rule.
+
+    ``spread`` redistributes each micro-batch round-robin over that many tasks
+    before decoding, for sources whose micro-batches arrive in few splits
+    (a replayed export stored as large files); broker sources get the same
+    effect from ``minPartitions``.
+    """
+    if spread:
+        messages = messages.repartition(spread)
     routed = routing.with_route(decode_payments(messages), max_future_seconds=max_future_seconds)
     future = F.col("event_timestamp") > F.timestamp_micros(
         F.unix_micros("ingest_ts") + F.lit(int(max_future_seconds * MICROS_PER_SECOND))
