@@ -8,13 +8,11 @@ executors.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentinel.functions.contracts import KNOWN_GATEWAYS
@@ -83,9 +81,13 @@ def score_outages(model, current: DataFrame) -> DataFrame:
     return scored.select("window_start", "gateway", vector_to_array("probability")[1].alias("score"))
 
 
-def outage_detector(history: DataFrame, incidents: DataFrame, current: DataFrame, cutoff: dt.datetime, gateways=KNOWN_GATEWAYS) -> DataFrame:
+def _instant(value):
+    return value if isinstance(value, Column) else F.lit(value)
+
+
+def outage_detector(history: DataFrame, incidents: DataFrame, current: DataFrame, cutoff, gateways=KNOWN_GATEWAYS) -> DataFrame:
     """Train on logged windows before ``cutoff`` labelled by incident overlap; score ``current`` windows."""
-    train = history.filter((F.col("window_start") < F.lit(cutoff)) & F.col("gateway").isin(*gateways))
+    train = history.filter((F.col("window_start") < _instant(cutoff)) & F.col("gateway").isin(*gateways))
     model = train_outage_model(train, incidents)
     return score_outages(model, current.filter(F.col("gateway").isin(*gateways)))
 
@@ -140,11 +142,11 @@ def payment_features(payments: DataFrame) -> DataFrame:
     )
 
 
-def payment_failure_model(deduplicated: DataFrame, cutoff: dt.datetime) -> DataFrame:
+def payment_failure_model(deduplicated: DataFrame, cutoff) -> DataFrame:
     """Train on payments before ``cutoff`` (label: status is failure) and score every later payment."""
     feats = payment_features(deduplicated)
-    train = feats.filter(F.col("event_timestamp") < F.lit(cutoff))
-    test = feats.filter(F.col("event_timestamp") >= F.lit(cutoff))
+    train = feats.filter(F.col("event_timestamp") < _instant(cutoff))
+    test = feats.filter(F.col("event_timestamp") >= _instant(cutoff))
     stages = [
         StringIndexer(inputCols=["gateway", "currency"], outputCols=["_gw", "_cur"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["_gw", "_cur"], outputCols=["gw_vec", "cur_vec"], handleInvalid="keep"),

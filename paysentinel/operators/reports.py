@@ -249,16 +249,29 @@ def gateway_volume_share(gateway_metrics: DataFrame) -> DataFrame:
     )
 
 
-def silence_windows(gateway_metrics: DataFrame, spark, day: dt.date, gateways=KNOWN_GATEWAYS, seconds: int = FIVE_MINUTES) -> DataFrame:
+def busiest_day_start(gateway_metrics: DataFrame) -> Column:
+    """Start (UTC midnight) of the day holding the most payments, as a scalar subquery."""
+    days = gateway_metrics.groupBy(utc_date(F.col("window_start")).alias("day")).agg(F.sum("total_payments").alias("n"))
+    top = days.orderBy(F.col("n").desc(), F.col("day")).limit(1)
+    return top.select(F.unix_date("day").cast("long") * F.lit(86_400 * MICROS_PER_SECOND)).scalar()
+
+
+def silence_windows(
+    gateway_metrics: DataFrame, spark, day: dt.date | None = None, gateways=KNOWN_GATEWAYS, seconds: int = FIVE_MINUTES
+) -> DataFrame:
     """Windows of ``day`` in which a listed gateway has no metrics row at all.
 
-    The grid of the day's windows times the listed gateways comes from the
-    parameters (288 x 3 rows for a day of 5-minute windows), never from data.
+    ``day`` defaults to the day holding the most payments.  The grid of the
+    day's windows times the listed gateways comes from the parameters
+    (288 x 3 rows for a day of 5-minute windows), never from the rows.
     """
-    start_us = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * MICROS_PER_SECOND
+    if day is None:
+        start_us = busiest_day_start(gateway_metrics)
+    else:
+        start_us = F.lit(int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * MICROS_PER_SECOND)
     n = 86_400 // seconds
     grid = spark.range(n).select(
-        F.timestamp_micros(F.lit(start_us) + F.col("id") * F.lit(seconds * MICROS_PER_SECOND)).alias("window_start"),
+        F.timestamp_micros(start_us + F.col("id") * F.lit(seconds * MICROS_PER_SECOND)).alias("window_start"),
         F.explode(F.array(*[F.lit(g) for g in gateways])).alias("gateway"),
     )
     seen = gateway_metrics.select("window_start", "gateway")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysentinel.functions.contracts import INVALID, LATE, ON_TIME, PAYMENT, RecordContract
-from paysentinel.functions.timeparse import plus_seconds
 
 # Records older than this on arrival are late and go to the dead-letter output.
 LATENESS_SECONDS = 120
@@ -73,17 +72,3 @@ def dead_letter_time(ts_col: str = "event_timestamp") -> Column:
     """Time a dead letter is counted at: its event time, or its arrival when that is unreadable."""
     return F.coalesce(F.col(ts_col), F.col("ingest_ts"))
 
-
-__all__ = [
-    "LATENESS_SECONDS",
-    "MAX_FUTURE_SECONDS",
-    "route_column",
-    "with_route",
-    "on_time",
-    "late",
-    "invalid",
-    "valid",
-    "dead_letters",
-    "dead_letter_time",
-    "plus_seconds",
-]

@@ -2,32 +2,47 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysentinel.operators import models
+from paysentinel.operators.reports import busiest_day_start
 from paysentinel.plans.metrics import gateway_metrics_5min
 from paysentinel.plans.payments import payments_deduplicated
 from paysentinel.plans.serving import gateway_metrics_latest
 from paysentinel.session import materialize
 from paysentinel.sources.tables import read_incidents
 
-UTC = dt.timezone.utc
-# The landed payments cover 2026-03-09; the metric log covers the week before it.
-PAYMENT_DAY = dt.datetime(2026, 3, 9, tzinfo=UTC)
-FAILURE_MODEL_CUTOFF = dt.datetime(2026, 3, 9, 18, 0, tzinfo=UTC)
+# The failure model trains on the payment day up to this hour and scores the rest of it.
+HOLDOUT_HOUR = 18
+
+
+def payment_day_start(spark: SparkSession, folder: str):
+    """UTC midnight of the day holding the most on-time payments (a scalar subquery column)."""
+    return busiest_day_start(gateway_metrics_5min(spark, folder))
 
 
-def outage_detector(spark: SparkSession, folder: str, cutoff: dt.datetime = PAYMENT_DAY) -> DataFrame:
-    """Score each gateway window of the payment day for being part of an outage, trained on the logged week."""
+def outage_detector(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Score each gateway window of the payment day for being part of an outage.
+
+    Trains on the logged windows before ``cutoff`` (default: the start of the
+    payment day) labelled by incident overlap.
+    """
+    if cutoff is None:
+        cutoff = F.timestamp_micros(payment_day_start(spark, folder))
     return models.outage_detector(
         gateway_metrics_latest(spark, folder), read_incidents(spark, folder), gateway_metrics_5min(spark, folder), cutoff
     )
 
 
-def payment_failure_model(spark: SparkSession, folder: str, cutoff: dt.datetime = FAILURE_MODEL_CUTOFF) -> DataFrame:
+def failure_model_cutoff(spark: SparkSession, folder: str):
+    return F.timestamp_micros(payment_day_start(spark, folder) + F.lit(HOLDOUT_HOUR * 3600 * 1_000_000))
+
+
+def payment_failure_model(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
     columns = ["kafka_partition", "kafka_offset", "event_timestamp", "order_id", "payment_id", "gateway", "currency", "amount", "status"]
+    if cutoff is None:
+        cutoff = failure_model_cutoff(spark, folder)
     # Fitting reads the rows several times (indexers, encoder, optimizer, scoring): decode them once.
     return models.payment_failure_model(materialize(payments_deduplicated(spark, folder).select(*columns)), cutoff)
 

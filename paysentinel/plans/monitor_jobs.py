@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentinel.functions.contracts import ON_TIME
 from paysentinel.functions.timeparse import utc_date
 from paysentinel.operators import changelog, metrics, routing, snapshot
 from paysentinel.operators.envelope import envelope
@@ -84,7 +82,7 @@ def payment_monitor_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill(spark, folder, new_job_dir(spark, "payment_monitor_backfill"))
 
 
-def upsert_batches(spark: SparkSession, changes: DataFrame, key: list[str], target: str, batch_col: DataFrame = None) -> DataFrame:
+def upsert_batches(spark: SparkSession, changes: DataFrame, key: list[str], target: str) -> DataFrame:
     """Apply a changelog to a keyed snapshot table at ``target`` one load day at a time.
 
     Each step merges one day of changes with the current snapshot
@@ -119,5 +117,3 @@ def dead_letter_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     out = upsert_batches(spark, log, snapshot.DEAD_LETTER_KEY, new_job_dir(spark, "dead_letter_snapshot_upsert"))
     return out.select("window_start", "window_end", "reason", "event_count", "_loaded_at", "batch_id")
 
-
-__all__ = ["ON_TIME", "StorageLevel", "route_conservation", "backfill", "payment_monitor_backfill", "metrics_snapshot_upsert", "dead_letter_snapshot_upsert"]

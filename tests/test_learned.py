@@ -41,10 +41,11 @@ def test_failure_model_beats_the_base_rate(spark, sf001):
     rows = payments.payments_deduplicated(spark, sf001).select(
         "kafka_partition", "kafka_offset", "event_timestamp", (F.col("status") == "failure").cast("int").alias("y")
     )
-    train = rows.filter(F.col("event_timestamp") < F.lit(learned.FAILURE_MODEL_CUTOFF)).collect()
+    cutoff = learned.failure_model_cutoff(spark, sf001)
+    train = rows.filter(F.col("event_timestamp") < cutoff).collect()
     base = sum(r.y for r in train) / len(train)
     test = scored.join(rows, ["kafka_partition", "kafka_offset"]).collect()
-    assert len(test) == rows.filter(F.col("event_timestamp") >= F.lit(learned.FAILURE_MODEL_CUTOFF)).count()
+    assert len(test) == rows.filter(F.col("event_timestamp") >= cutoff).count()
 
     def loss(p, y):
         p = min(max(p, 1e-15), 1 - 1e-15)
