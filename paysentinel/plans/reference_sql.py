@@ -585,3 +585,24 @@ PAYMENT_MONITOR_BACKFILL_SQL = _PAY + "SELECT route, count(*) AS records FROM ro
 METRICS_SNAPSHOT_UPSERT_SQL = GATEWAY_METRICS_LATEST_SQL
 
 DEAD_LETTER_SNAPSHOT_UPSERT_SQL = DEAD_LETTER_METRICS_LATEST_SQL
+
+_SEQUENCED = """seq AS (
+  SELECT window_start, gateway, failure_rate, row_number() OVER (PARTITION BY gateway ORDER BY window_start) AS i FROM latest
+)"""
+
+FAILURE_RATE_EWMA_SQL = "WITH RECURSIVE " + _LATEST_GATEWAY + "," + _SEQUENCED + """, r(gateway, i, window_start, failure_rate, ewma) AS (
+  SELECT gateway, i, window_start, failure_rate, failure_rate FROM seq WHERE i = 1
+  UNION ALL
+  SELECT s.gateway, s.i, s.window_start, s.failure_rate, 0.7 * r.ewma + 0.3 * s.failure_rate
+  FROM r JOIN seq s ON s.gateway = r.gateway AND s.i = r.i + 1
+)
+SELECT window_start, gateway, failure_rate, ewma FROM r"""
+
+FAILURE_RATE_CUSUM_SQL = "WITH RECURSIVE " + _LATEST_GATEWAY + "," + _SEQUENCED + """, r(gateway, i, window_start, failure_rate, cusum) AS (
+  SELECT gateway, i, window_start, failure_rate, greatest(0.0, 0.0 + failure_rate - 0.15 - 0.05) FROM seq WHERE i = 1
+  UNION ALL
+  SELECT s.gateway, s.i, s.window_start, s.failure_rate,
+    greatest(0.0, CASE WHEN r.cusum > 0.5 THEN 0.0 ELSE r.cusum END + s.failure_rate - 0.15 - 0.05)
+  FROM r JOIN seq s ON s.gateway = r.gateway AND s.i = r.i + 1
+)
+SELECT window_start, gateway, failure_rate, cusum, cusum > 0.5 AS alarm FROM r"""

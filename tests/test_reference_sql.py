@@ -33,6 +33,8 @@ CASES = {
     "failure_alerts": (serving.failure_alerts, ref.FAILURE_ALERTS_SQL),
     "failure_episodes": (serving.failure_episodes, ref.FAILURE_EPISODES_SQL),
     "failure_rate_zscore": (serving.failure_rate_zscore, ref.FAILURE_RATE_ZSCORE_SQL),
+    "failure_rate_ewma": (serving.failure_rate_ewma, ref.FAILURE_RATE_EWMA_SQL),
+    "failure_rate_cusum": (serving.failure_rate_cusum, ref.FAILURE_RATE_CUSUM_SQL),
     "order_reconciliation": (orders.order_reconciliation, ref.ORDER_RECONCILIATION_SQL),
     "reconciliation_summary": (orders.reconciliation_summary, ref.RECONCILIATION_SUMMARY_SQL),
     "order_payment_latency": (orders.order_payment_latency, ref.ORDER_PAYMENT_LATENCY_SQL),
