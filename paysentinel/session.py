@@ -60,3 +60,22 @@ def materialize(df):
     """
     ensure_spark_checkpoint(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def start_with_state_partitions(spark: SparkSession, partitions: int | None, start):
+    """Start a stateful streaming query with ``partitions`` state-store partitions.
+
+    A query fixes its state partition count (``spark.sql.shuffle.partitions``)
+    in its checkpoint when it first starts; sizing it to the state keeps a
+    small aggregate from running hundreds of near-empty tasks per trigger.
+    The session's own setting is restored once the query has started.
+    """
+    if not partitions:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, before)

@@ -22,6 +22,7 @@ from paysentinel.operators import routing
 from paysentinel.operators.decode import decode_payments
 from paysentinel.operators.envelope import envelope
 from paysentinel.operators.metrics import finish_measures, partial_measures
+from paysentinel.session import start_with_state_partitions
 from paysentinel.sources.sinks import changelog_writer, keyed_message_writer
 
 TRIGGER = {"processingTime": "60 seconds"}
@@ -31,6 +32,8 @@ GATEWAY_DELAY = "4 minutes"
 # Dead letters include records hours old; their counts keep windows open a day.
 DEAD_LETTER_DELAY = "24 hours"
 WINDOW = "5 minutes"
+# State of the metric aggregates is one row per open window and key: a few tasks suffice.
+METRIC_STATE_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -134,13 +137,20 @@ def gateway_aggregate(routed: DataFrame, delay: str = GATEWAY_DELAY) -> DataFram
 
 
 def start_gateway_metrics(
-    routed: DataFrame, layout: MonitorLayout, trigger: dict = TRIGGER, delay: str = GATEWAY_DELAY, name: str | None = None
+    routed: DataFrame,
+    layout: MonitorLayout,
+    trigger: dict = TRIGGER,
+    delay: str = GATEWAY_DELAY,
+    name: str | None = None,
+    state_partitions: int | None = METRIC_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep 5-minute gateway metrics in state; append each micro-batch's changed windows to the changelog."""
     writer = gateway_aggregate(routed, delay).writeStream.outputMode("update").foreachBatch(
         changelog_writer(layout.gateway_changelog, _finish_gateway)
     )
-    return _start(writer, trigger, layout.checkpoint("gateway_metrics"), name)
+    return start_with_state_partitions(
+        routed.sparkSession, state_partitions, lambda: _start(writer, trigger, layout.checkpoint("gateway_metrics"), name)
+    )
 
 
 def _finish_dead_letters(batch: DataFrame) -> DataFrame:
@@ -153,7 +163,12 @@ def _finish_dead_letters(batch: DataFrame) -> DataFrame:
 
 
 def start_dead_letter_metrics(
-    routed: DataFrame, layout: MonitorLayout, trigger: dict = TRIGGER, delay: str = DEAD_LETTER_DELAY, name: str | None = None
+    routed: DataFrame,
+    layout: MonitorLayout,
+    trigger: dict = TRIGGER,
+    delay: str = DEAD_LETTER_DELAY,
+    name: str | None = None,
+    state_partitions: int | None = METRIC_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Count dead letters per 5-minute window and reason; append changed counts to the changelog."""
     dead = routed.filter(F.col("route") != ON_TIME).withColumnRenamed("route", "reason")
@@ -165,7 +180,9 @@ def start_dead_letter_metrics(
     writer = counts.writeStream.outputMode("update").foreachBatch(
         changelog_writer(layout.dead_letter_changelog, _finish_dead_letters)
     )
-    return _start(writer, trigger, layout.checkpoint("dead_letter_metrics"), name)
+    return start_with_state_partitions(
+        routed.sparkSession, state_partitions, lambda: _start(writer, trigger, layout.checkpoint("dead_letter_metrics"), name)
+    )
 
 
 ARCHIVE_COLUMNS = [

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paysentinel.functions.bands import CRITICAL, CRITICAL_RATE, WARNING, WARNING_RATE
 from paysentinel.functions.contracts import ON_TIME
 from paysentinel.operators.metrics import finish_measures
+from paysentinel.session import start_with_state_partitions
 from paysentinel.streaming.monitor import GATEWAY_DELAY, gateway_aggregate
 
 DEDUP_DELAY = dt.timedelta(minutes=10)
@@ -62,13 +63,19 @@ def closed_window_alerts(
     )
 
 
-def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict):
-    """Append a stream to Parquet exactly once (file sink with its own commit log)."""
-    return (
+def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict, state_partitions: int | None = None):
+    """Append a stream to Parquet exactly once (file sink with its own commit log).
+
+    ``state_partitions`` sizes the state store of a stateful stream (default:
+    the cluster's parallelism); it is fixed by the first start of a checkpoint.
+    """
+    spark = df.sparkSession
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    writer = (
         df.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**trigger)
-        .start()
     )
+    return start_with_state_partitions(spark, parts, writer.start)
