@@ -311,27 +311,53 @@ def gateway_daily_summary(latest: DataFrame, critical: float = 0.5) -> DataFrame
 def payment_attempt_sessions(deduplicated: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
     """Group each order's attempts into sessions split by at least ``gap`` of inactivity.
 
-    Uses Spark's session windows: sessions are merged within each map task
-    before the shuffle, so an order with a retry storm arrives at the reducer
-    as a handful of partial sessions.  Spark merges sessions that touch, so
-    the session gap is ``gap`` less one microsecond: an attempt exactly
-    ``gap`` after the previous one starts a new session.
+    Two levels, so that no order is ever gathered whole into one task:
+
+    1. attempts are reduced per (order, minute) with partial aggregates; all
+       attempts of one minute belong to one session because the gap is longer
+       than a minute;
+    2. the minute pieces of an order (at most one per active minute) are
+       ordered by time and a new session starts where a piece begins at least
+       ``gap`` after the previous piece's last attempt.
+
+    Attempts with equal event times always share a session.
     """
+    piece_seconds = 60
     gap_us = int(gap.total_seconds() * MICROS_PER_SECOND)
-    session = F.session_window("event_timestamp", f"{gap_us - 1} microseconds")
-    grouped = deduplicated.groupBy("order_id", session.alias("_s")).agg(
-        F.min("event_timestamp").alias("session_start"),
-        F.max("event_timestamp").alias("_last"),
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if(F.col("status") == "success").alias("successes"),
-        F.count_distinct("gateway").alias("gateways"),
+    if gap_us < piece_seconds * MICROS_PER_SECOND:
+        raise ValueError("the session gap must be at least one minute")
+    pieces = (
+        deduplicated.select(
+            "order_id", bucket_start(F.col("event_timestamp"), piece_seconds).alias("_minute"), "event_timestamp", "status", "gateway"
+        )
+        .groupBy("order_id", "_minute")
+        .agg(
+            F.min("event_timestamp").alias("_first"),
+            F.max("event_timestamp").alias("_last"),
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if(F.col("status") == "success").alias("_ok"),
+            F.collect_set("gateway").alias("_gws"),
+        )
+    )
+    order = Window.partitionBy("order_id").orderBy("_minute")
+    prev_last = F.lag("_last").over(order)
+    starts = F.when(prev_last.isNull() | (F.unix_micros("_first") - F.unix_micros(prev_last) >= F.lit(gap_us)), 1).otherwise(0)
+    marked = pieces.withColumn("_start", starts).withColumn(
+        "_session", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return grouped.select(
+    sessions = marked.groupBy("order_id", "_session").agg(
+        F.min("_first").alias("session_start"),
+        F.max("_last").alias("_last"),
+        F.sum("_n").alias("attempts"),
+        F.sum("_ok").alias("successes"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_gws")))).cast("long").alias("gateways"),
+    )
+    return sessions.select(
         "order_id",
         "session_start",
         F.timestamp_micros(F.unix_micros("_last") + F.lit(gap_us)).alias("session_end"),
-        "attempts",
-        "successes",
+        F.col("attempts").cast("long").alias("attempts"),
+        F.col("successes").cast("long").alias("successes"),
         "gateways",
         (F.col("successes") >= 1).alias("succeeded"),
     )
