@@ -7,7 +7,7 @@ ordinary shuffle joins keyed by gateway.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentinel.functions.timeparse import seconds_between
@@ -116,3 +116,57 @@ def gateway_incident_impact(incidents: DataFrame, on_time: DataFrame) -> DataFra
         F.when(attempts > 0, failures / attempts).alias("failure_rate"),
         F.when(F.col("_n") > 0, F.col("_f") / F.col("_n")).alias("baseline_rate"),
     )
+
+
+def _hour_buckets(start: Column, end: Column) -> Column:
+    """Epoch-aligned hour starts (microseconds) covering [start, end)."""
+    hour = F.lit(3600 * 1_000_000)
+    first = F.unix_micros(start) - F.pmod(F.unix_micros(start), hour)
+    last = F.unix_micros(end) - F.lit(1)
+    return F.sequence(first, last - F.pmod(last, hour), hour)
+
+
+def gateway_failover_shift(incidents: DataFrame, on_time: DataFrame, lookback_seconds: int = 3600) -> DataFrame:
+    """How each gateway's share of payments moved during each incident, against the hour before it.
+
+    Per incident and gateway: payments in ``[started_at - lookback, started_at)``
+    and in ``[started_at, ended_at)`` (open incidents run to the last payment),
+    each gateway's share of all payments in both spans, and the change.  The
+    time-range join is an equi-join on hour buckets: the (checked-small)
+    incident spans are cut into hours, so each payment meets only the
+    incidents around its own hour.
+    """
+    last_ts = on_time.agg(F.max("event_timestamp")).scalar()
+    spans = incidents.select(
+        "incident_id",
+        F.col("gateway").alias("incident_gateway"),
+        F.timestamp_micros(F.unix_micros("started_at") - F.lit(lookback_seconds * 1_000_000)).alias("_from"),
+        "started_at",
+        F.coalesce(F.col("ended_at"), F.timestamp_micros(F.unix_micros(last_ts) + F.lit(1))).alias("_to"),
+    )
+    buckets = small_side(spans.select("*", F.explode(_hour_buckets(F.col("_from"), F.col("_to"))).alias("_hour")))
+    p = on_time.select(
+        "gateway",
+        "event_timestamp",
+        (F.unix_micros("event_timestamp") - F.pmod(F.unix_micros("event_timestamp"), F.lit(3600 * 1_000_000))).alias("_hour"),
+    )
+    hits = p.join(buckets, "_hour").filter((F.col("event_timestamp") >= F.col("_from")) & (F.col("event_timestamp") < F.col("_to")))
+    during = F.col("event_timestamp") >= F.col("started_at")
+    counts = hits.groupBy("incident_id", "incident_gateway", "gateway").agg(
+        F.count_if(~during).alias("payments_before"), F.count_if(during).alias("payments_during")
+    )
+    per_incident = Window.partitionBy("incident_id")
+    before_total = F.sum("payments_before").over(per_incident)
+    during_total = F.sum("payments_during").over(per_incident)
+    share_before = F.when(before_total > 0, F.col("payments_before") / before_total)
+    share_during = F.when(during_total > 0, F.col("payments_during") / during_total)
+    return counts.select(
+        "incident_id",
+        "incident_gateway",
+        "gateway",
+        "payments_before",
+        "payments_during",
+        share_before.alias("share_before"),
+        share_during.alias("share_during"),
+        (share_during - share_before).alias("share_shift"),
+    )

@@ -606,3 +606,25 @@ FAILURE_RATE_CUSUM_SQL = "WITH RECURSIVE " + _LATEST_GATEWAY + "," + _SEQUENCED
   FROM r JOIN seq s ON s.gateway = r.gateway AND s.i = r.i + 1
 )
 SELECT window_start, gateway, failure_rate, cusum, cusum > 0.5 AS alarm FROM r"""
+
+GATEWAY_FAILOVER_SHIFT_SQL = _PAY + """, spans AS (
+  SELECT incident_id, gateway AS incident_gateway, started_at - INTERVAL 1 HOUR AS f, started_at,
+    coalesce(ended_at, (SELECT max(event_timestamp) FROM on_time) + INTERVAL 1 MICROSECOND) AS t
+  FROM gateway_incidents
+), counts AS (
+  SELECT s.incident_id, s.incident_gateway, p.gateway,
+    count(*) FILTER (WHERE p.event_timestamp < s.started_at) AS payments_before,
+    count(*) FILTER (WHERE p.event_timestamp >= s.started_at) AS payments_during
+  FROM spans s JOIN on_time p ON p.event_timestamp >= s.f AND p.event_timestamp < s.t
+  GROUP BY 1, 2, 3
+), shares AS (
+  SELECT *,
+    CASE WHEN sum(payments_before) OVER (PARTITION BY incident_id) > 0
+         THEN payments_before / sum(payments_before) OVER (PARTITION BY incident_id) END AS share_before,
+    CASE WHEN sum(payments_during) OVER (PARTITION BY incident_id) > 0
+         THEN payments_during / sum(payments_during) OVER (PARTITION BY incident_id) END AS share_during
+  FROM counts
+)
+SELECT incident_id, incident_gateway, gateway, payments_before, payments_during, share_before, share_during,
+  share_during - share_before AS share_shift
+FROM shares"""

@@ -104,3 +104,9 @@ def alert_incident_match(spark: SparkSession, folder: str) -> DataFrame:
 def gateway_incident_impact(spark: SparkSession, folder: str) -> DataFrame:
     on_time = materialize(pay.payments_on_time(spark, folder).select("gateway", "event_timestamp", "status"))
     return inc.gateway_incident_impact(read_incidents(spark, folder), on_time)
+
+
+def gateway_failover_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per incident, each gateway's share of on-time payments during it against the hour before."""
+    on_time = materialize(pay.payments_on_time(spark, folder).select("gateway", "event_timestamp"))
+    return inc.gateway_failover_shift(read_incidents(spark, folder), on_time)

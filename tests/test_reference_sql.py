@@ -58,6 +58,7 @@ CASES = {
     "incident_alert_lead": (reports.incident_alert_lead, ref.INCIDENT_ALERT_LEAD_SQL),
     "alert_incident_match": (reports.alert_incident_match, ref.ALERT_INCIDENT_MATCH_SQL),
     "gateway_incident_impact": (reports.gateway_incident_impact, ref.GATEWAY_INCIDENT_IMPACT_SQL),
+    "gateway_failover_shift": (reports.gateway_failover_shift, ref.GATEWAY_FAILOVER_SHIFT_SQL),
     "route_conservation": (monitor_jobs.route_conservation, ref.ROUTE_CONSERVATION_SQL),
     "payment_monitor_backfill": (monitor_jobs.payment_monitor_backfill, ref.PAYMENT_MONITOR_BACKFILL_SQL),
     "metrics_snapshot_upsert": (monitor_jobs.metrics_snapshot_upsert, ref.METRICS_SNAPSHOT_UPSERT_SQL),
