@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paysentinel.functions.contracts import ORDER, PAYMENT, RecordContract
 from paysentinel.functions.json_members import parse_payload, read_member
+from paysentinel.functions.timeparse import parse_iso_timestamp
 
 POSITION = ["kafka_partition", "kafka_offset", "ingest_ts"]
 
@@ -26,8 +27,24 @@ def decode_records(messages: DataFrame, contract: RecordContract, keep: list[str
     # member: each payload is parsed exactly once.
     once = F.inline(F.array(F.struct(parse_payload(F.col("raw_payload"), contract).alias("_p"))))
     parsed = staged.select("*", once)
-    members = [read_member(F.col("_p"), n, k).alias(n) for n, k in contract.fields]
-    return parsed.select(*POSITION, *keep, "raw_payload", *members)
+    # Members are read in a second generator for the same reason: filters on
+    # them (routing, validity) then compare plain columns instead of
+    # re-reading every member.
+    # Timestamps are read as text here and parsed in a third step, so the
+    # text is taken from the variant once rather than once per use.
+    def stage(name: str, kind: str):
+        if kind == "timestamp":
+            return read_member(F.col("_p"), name, "text").alias(name)
+        return read_member(F.col("_p"), name, kind).alias(name)
+
+    members = F.inline(F.array(F.struct(*[stage(n, k) for n, k in contract.fields])))
+    texts = parsed.select(*POSITION, *keep, "raw_payload", members)
+    times = [n for n, k in contract.fields if k == "timestamp"]
+    if not times:
+        return texts
+    parsed_times = F.inline(F.array(F.struct(*[parse_iso_timestamp(F.col(n)).alias(f"_t_{n}") for n in times])))
+    out = texts.select("*", parsed_times)
+    return out.select(*[F.col(f"_t_{c}").alias(c) if c in times else F.col(c) for c in texts.columns])
 
 
 def decode_payments(messages: DataFrame) -> DataFrame:
