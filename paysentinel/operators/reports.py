@@ -114,7 +114,8 @@ def order_attempt_history(deduplicated: DataFrame) -> DataFrame:
 def invalid_cause(raw_payload: Column) -> Column:
     """The first reason an invalid record fails, from its raw text and decoded members."""
     parsed = parse_payload(raw_payload, PAYMENT)
-    cause = F.when(raw_payload.isNull() | (F.trim(raw_payload) == ""), F.lit("payload_missing")).when(
+    blank = raw_payload.rlike(r"^\s*$")
+    cause = F.when(raw_payload.isNull() | blank, F.lit("payload_missing")).when(
         ~is_object(parsed), F.lit("not_json_object")
     )
     for name in PAYMENT.required:

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the batch queries return.
 
 Each constant is a complete query over the monitor tables registered as
-views under their table names.  They restate the contracts independently of
+views under their table names.  They restate what each report returns, independently of
 the Spark code and are used by the test suite to check the Spark results.
 DuckDB's JSON parser rejects the non-standard NaN and Infinity tokens that
 Spark accepts, so the payload text is first rewritten to carry them as
@@ -368,7 +368,7 @@ FROM dedup GROUP BY order_id"""
 
 INVALID_CAUSE_BREAKDOWN_SQL = _PAY + r""", inv AS (SELECT * FROM routed WHERE route = 'invalid_schema'), causes AS (
   SELECT CASE
-    WHEN raw_payload IS NULL OR trim(raw_payload) = '' THEN 'payload_missing'
+    WHEN raw_payload IS NULL OR regexp_full_match(raw_payload, '\s*') THEN 'payload_missing'
     WHEN o IS NULL THEN 'not_json_object'
     WHEN event_id IS NULL THEN CASE WHEN coalesce(json_type(o, '$.event_id'), 'NULL') <> 'NULL' THEN 'unreadable_event_id' ELSE 'missing_event_id' END
     WHEN order_id IS NULL THEN CASE WHEN coalesce(json_type(o, '$.order_id'), 'NULL') <> 'NULL' THEN 'unreadable_order_id' ELSE 'missing_order_id' END

@@ -119,3 +119,26 @@ def test_every_record_gets_exactly_one_route(spark):
     counts = {r.route: r["count"] for r in routed.groupBy("route").count().collect()}
     assert sum(counts.values()) == len(recs)
     assert routing.dead_letters(routed).count() + routing.on_time(routed).count() == len(recs)
+
+
+@pytest.mark.parametrize(
+    "text, cause",
+    [
+        (None, "payload_missing"),
+        ("", "payload_missing"),
+        (" \t\n", "payload_missing"),
+        ("[1]", "not_json_object"),
+        ("null", "not_json_object"),
+        ('{"event_id":"e1"', "not_json_object"),
+        ("{}", "missing_event_id"),
+        ('{"event_id":7}', "unreadable_event_id"),
+        ('{"event_id":"e1","order_id":"o1","amount":"12.5"}', "unreadable_amount"),
+        ('{"event_id":"e1","order_id":"o1","amount":1,"gateway":"stripe","status":"success","event_timestamp":"12:30:00"}', "unreadable_event_timestamp"),
+        ('{"event_id":"e1","order_id":"o1","amount":1,"gateway":"stripe","status":"success","event_timestamp":null}', "missing_event_timestamp"),
+    ],
+)
+def test_invalid_cause_is_the_first_failing_reason(spark, text, cause):
+    from paysentinel.operators.reports import invalid_cause_breakdown
+
+    inv = routing.invalid(routing.with_route(decode_payments(messages(spark, [(text, BASE_TIME)]))))
+    assert [(r.cause, r.records) for r in invalid_cause_breakdown(inv).collect()] == [(cause, 1)]
