@@ -10,7 +10,8 @@ from paysentinel.operators import changelog, metrics, routing, snapshot
 from paysentinel.operators.envelope import envelope
 from paysentinel.plans.payments import routed
 from paysentinel.plans.serving import dead_letter_log, gateway_log
-from paysentinel.session import configure, ensure_spark_checkpoint, materialize, new_job_dir
+from paysentinel.functions.contracts import ON_TIME
+from paysentinel.session import configure, materialize, new_job_dir
 from paysentinel.sources.tables import read_messages
 
 
@@ -55,17 +56,19 @@ def route_conservation(spark: SparkSession, folder: str) -> DataFrame:
 def backfill(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Run the monitor in batch over the landed payments topic and write its four outputs under ``out``.
 
-    Records are decoded and routed once; the routed table is checkpointed to
-    the shared checkpoint folder so the four writes reuse it without
-    recomputing the decode (and survive the loss of executors).  Every output
-    is written in overwrite mode, so a rerun replaces earlier output.  Returns
+    Records are decoded and routed once and staged as a Parquet table under
+    ``out`` (columnar, on shared storage, so it survives executor loss); the
+    archive, the dead letters and both changelogs are then written from the
+    staged table, each reading only the columns it needs.  Every output is
+    written in overwrite mode, so a rerun replaces earlier output.  Returns
     the number of records per route.
     """
     configure(spark)
-    ensure_spark_checkpoint(spark)
-    r = routed(spark, folder).checkpoint(eager=True)
-    on_time = routing.on_time(r)
-    dead = routing.dead_letters(r)
+    staged_path = f"{out}/_routed"
+    routed(spark, folder).write.mode("overwrite").partitionBy("route").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    on_time = routing.on_time(staged.filter(F.col("route") == ON_TIME))
+    dead = routing.dead_letters(staged.filter(F.col("route") != ON_TIME))
     (
         on_time.withColumn("event_date", utc_date(F.col("event_timestamp")))
         .write.mode("overwrite")
@@ -75,7 +78,7 @@ def backfill(spark: SparkSession, folder: str, out: str) -> DataFrame:
     envelope(dead, keep=["kafka_partition", "kafka_offset", "reason"]).write.mode("overwrite").parquet(f"{out}/dead_letters")
     changelog.gateway_changelog(on_time).write.mode("overwrite").parquet(f"{out}/gateway_metric_log")
     changelog.dead_letter_changelog(dead).write.mode("overwrite").parquet(f"{out}/dead_letter_metric_log")
-    return r.groupBy("route").agg(F.count(F.lit(1)).alias("records"))
+    return staged.groupBy("route").agg(F.count(F.lit(1)).alias("records"))
 
 
 def payment_monitor_backfill(spark: SparkSession, folder: str) -> DataFrame:

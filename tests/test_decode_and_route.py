@@ -142,3 +142,13 @@ def test_invalid_cause_is_the_first_failing_reason(spark, text, cause):
 
     inv = routing.invalid(routing.with_route(decode_payments(messages(spark, [(text, BASE_TIME)]))))
     assert [(r.cause, r.records) for r in invalid_cause_breakdown(inv).collect()] == [(cause, 1)]
+
+
+def test_lateness_can_be_judged_against_any_clock_column(spark):
+    from pyspark.sql import functions as F
+
+    old = payment(event_timestamp=iso(BASE_TIME))
+    df = decode_payments(messages(spark, [(old, BASE_TIME)]))
+    by_arrival = routing.with_route(df).collect()[0].route
+    by_processing = routing.with_route(df, clock=F.current_timestamp()).collect()[0].route
+    assert (by_arrival, by_processing) == ("on_time", "late_arrival")
