@@ -55,15 +55,18 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/paysentinel/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+def materialize(df, name: str = "staged"):
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder and read it back.
 
     Used where a job reads the same decoded records along several branches:
-    the records are decoded once, and a lost executor is recovered from the
-    checkpoint files instead of by decoding the topic again.
+    the records are decoded once, the staged copy is compressed and columnar,
+    and a lost executor is recovered from the table instead of by decoding
+    the topic again.
     """
-    ensure_spark_checkpoint(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_job_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def start_with_state_partitions(spark: SparkSession, partitions: int | None, start):
