@@ -42,14 +42,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_spark_checkpoint(spark: SparkSession) -> str:
-    """Point ``SparkContext.setCheckpointDir`` at the shared folder, for ``DataFrame.checkpoint``."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root + "/rdd")
-    return root
-
-
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/paysentinel/{job}/{uuid.uuid4().hex}"

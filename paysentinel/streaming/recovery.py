@@ -37,7 +37,7 @@ def _drop_last_commit(spark: SparkSession, checkpoint: str) -> None:
         fs.delete(newest, False)
 
 
-def _leg(spark: SparkSession, landing: str, layout: monitor.MonitorLayout, schema) -> None:
+def _leg(spark: SparkSession, landing: str, layout: monitor.MonitorLayout) -> None:
     messages = message_file_stream(spark, landing, max_files_per_trigger=1)
     routed = monitor.routed_stream(messages)
     starts = {
@@ -62,11 +62,10 @@ def run_drill(spark: SparkSession, messages: DataFrame, layout: monitor.MonitorL
     landing = f"{layout.root}/landing"
     fs.mkdirs(_fs(spark, landing)[1])
     per_leg = max(1, -(-len(parts) // legs))
-    schema = None
     for start in range(0, len(parts), per_leg):
         for p in parts[start : start + per_leg]:
             spark.read.parquet(p.toString()).write.mode("append").parquet(landing)
-        _leg(spark, landing, layout, schema)
+        _leg(spark, landing, layout)
         if start + per_leg < len(parts):
             for job in JOBS:
                 _drop_last_commit(spark, layout.checkpoint(job))
