@@ -31,3 +31,10 @@ def test_dead_letter_stream_sends_every_reject(spark, sf001):
     rejects = sum(n for route, n in expected if route != "on_time")
     assert out.count() == rejects
     assert out.select("kafka_partition", "kafka_offset").distinct().count() == rejects
+
+
+@pytest.mark.parametrize("name", ["payment_archive_stream", "gateway_metrics_stream", "dead_letter_metrics_stream", "order_ingest_stream", "monitor_stream_fanout"])
+def test_stream_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    """The copy of the tables with nulls, repeated rows and repeated keys."""
+    fn, sql = CASES[name]
+    assert_same_rows(fn(spark, odd_dir), odd_dir, sql)
