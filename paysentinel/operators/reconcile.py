@@ -198,3 +198,37 @@ def top_k_ranked(top: DataFrame, order) -> DataFrame:
     from pyspark.sql import Window
 
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def checkout_latency_quantiles(orders: DataFrame, on_time: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Percentiles of time from order to first successful payment, per gateway of that payment and hour of the order.
+
+    The first success per order is a partial aggregate (``min`` of a struct of
+    time and gateway) over payments joined to one-row-per-order orders; the
+    percentiles are Spark's approximate quantile sketch (rank error
+    ``1 / accuracy``), so no order group or hour is gathered whole.
+    """
+    o = orders.select("order_id", F.col("event_timestamp").alias("order_ts"))
+    p = on_time.filter(F.col("status") == "success").select("order_id", F.col("event_timestamp").alias("ts"), "gateway")
+    first = (
+        p.join(o, "order_id")
+        .filter(F.col("ts") >= F.col("order_ts"))
+        .groupBy("order_id", "order_ts")
+        .agg(F.min(F.struct("ts", "gateway")).alias("_first"))
+    )
+    us = F.unix_micros("order_ts")
+    rows = first.select(
+        F.timestamp_micros(us - F.pmod(us, F.lit(3600 * MICROS_PER_SECOND))).alias("hour_start"),
+        F.col("_first.gateway").alias("gateway"),
+        seconds_between(F.col("_first.ts"), F.col("order_ts")).alias("latency"),
+    )
+    qs = F.percentile_approx("latency", [0.5, 0.9, 0.99], accuracy)
+    agg = rows.groupBy("hour_start", "gateway").agg(F.count(F.lit(1)).alias("orders"), qs.alias("_q"))
+    return agg.select(
+        "hour_start",
+        "gateway",
+        "orders",
+        F.col("_q")[0].alias("p50_seconds"),
+        F.col("_q")[1].alias("p90_seconds"),
+        F.col("_q")[2].alias("p99_seconds"),
+    )

@@ -24,7 +24,7 @@ def first_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ORDER_COLUMNS = ["order_id", "event_id", "event_timestamp", "amount", "currency", "customer_id"]
-PAYMENT_COLUMNS = ["order_id", "kafka_partition", "kafka_offset", "event_timestamp", "amount", "currency", "status"]
+PAYMENT_COLUMNS = ["order_id", "kafka_partition", "kafka_offset", "event_timestamp", "amount", "currency", "status", "gateway"]
 
 
 def reconciliation_inputs(spark: SparkSession, folder: str):
@@ -57,3 +57,8 @@ def top_customers(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 def distinct_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_customers_per_hour(orders_decoded(spark, folder).filter(F.col("valid")))
+
+
+def checkout_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of order-to-first-success time per gateway and order hour."""
+    return rec.checkout_latency_quantiles(*reconciliation_inputs(spark, folder))

@@ -123,3 +123,30 @@ def test_backfill_rerun_replaces_its_outputs(spark, sf0001, tmp_path):
     assert first == again
     assert sizes == [spark.read.parquet(f"{out}/{t}").count() for t in ("archive", "dead_letters", "gateway_metric_log", "dead_letter_metric_log")]
     assert sizes[0] == first["on_time"] and sizes[1] == first["late_arrival"] + first["invalid_schema"]
+
+
+def test_checkout_latency_quantiles_are_within_rank_error(spark, sf001):
+    from paysentinel.plans import orders as order_plans
+
+    orders, payments = order_plans.reconciliation_inputs(spark, sf001)
+    order_ts = {r.order_id: r.event_timestamp for r in orders.collect()}
+    first = {}
+    for p in payments.filter(F.col("status") == "success").collect():
+        t0 = order_ts.get(p.order_id)
+        if t0 is None or p.event_timestamp < t0:
+            continue
+        if p.order_id not in first or (p.event_timestamp, p.gateway) < first[p.order_id]:
+            first[p.order_id] = (p.event_timestamp, p.gateway)
+    groups = collections.defaultdict(list)
+    for oid, (ts, gw) in first.items():
+        t0 = order_ts[oid]
+        groups[(t0.replace(minute=0, second=0, microsecond=0), gw)].append((ts - t0).total_seconds())
+    out = reconcile.checkout_latency_quantiles(orders, payments).collect()
+    assert {(r.hour_start, r.gateway): r.orders for r in out} == {k: len(v) for k, v in groups.items()}
+    for r in out:
+        values = sorted(groups[(r.hour_start, r.gateway)])
+        for q, est in ((0.5, r.p50_seconds), (0.9, r.p90_seconds), (0.99, r.p99_seconds)):
+            lo = sum(1 for v in values if v < est - 1e-9) / len(values)
+            hi = sum(1 for v in values if v <= est + 1e-9) / len(values)
+            assert lo - 0.01 <= q <= hi + 0.01
+            assert any(abs(v - est) < 1e-6 for v in values)
