@@ -61,20 +61,34 @@ def materialize(df, name: str = "staged"):
     return spark.read.parquet(path)
 
 
-def start_with_state_partitions(spark: SparkSession, partitions: int | None, start):
+# State store kept on local disk per task and checkpointed incrementally;
+# suited to large keyed state (deduplication, the order-payment join).
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_with_state_partitions(spark: SparkSession, partitions: int | None, start, provider: str | None = None):
     """Start a stateful streaming query with ``partitions`` state-store partitions.
 
     A query fixes its state partition count (``spark.sql.shuffle.partitions``)
-    in its checkpoint when it first starts; sizing it to the state keeps a
-    small aggregate from running hundreds of near-empty tasks per trigger.
-    The session's own setting is restored once the query has started.
+    and state store provider in its checkpoint when it first starts; sizing
+    the partitions to the state keeps a small aggregate from running hundreds
+    of near-empty tasks per trigger, and ``provider`` (for example
+    ``ROCKSDB_STATE_STORE``) keeps large state off the JVM heap.  The
+    session's own settings are restored once the query has started.
     """
-    if not partitions:
-        return start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    settings = {}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    if provider:
+        settings["spark.sql.streaming.stateStore.providerClass"] = provider
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return start()
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

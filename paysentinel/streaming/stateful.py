@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paysentinel.functions.bands import CRITICAL, CRITICAL_RATE, WARNING, WARNING_RATE
 from paysentinel.functions.contracts import ON_TIME
 from paysentinel.operators.metrics import finish_measures
-from paysentinel.session import start_with_state_partitions
+from paysentinel.session import ROCKSDB_STATE_STORE, start_with_state_partitions
 from paysentinel.streaming.monitor import GATEWAY_DELAY, gateway_aggregate
 
 DEDUP_DELAY = dt.timedelta(minutes=10)
@@ -63,11 +63,20 @@ def closed_window_alerts(
     )
 
 
-def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict, state_partitions: int | None = None):
+def start_append(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict,
+    state_partitions: int | None = None,
+    state_store: str | None = ROCKSDB_STATE_STORE,
+):
     """Append a stream to Parquet exactly once (file sink with its own commit log).
 
     ``state_partitions`` sizes the state store of a stateful stream (default:
-    the cluster's parallelism); it is fixed by the first start of a checkpoint.
+    the cluster's parallelism) and ``state_store`` picks its provider (default
+    RocksDB, for keyed state that grows with traffic); both are fixed by the
+    first start of a checkpoint.
     """
     spark = df.sparkSession
     parts = state_partitions or spark.sparkContext.defaultParallelism
@@ -78,4 +87,4 @@ def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict, state
         .outputMode("append")
         .trigger(**trigger)
     )
-    return start_with_state_partitions(spark, parts, writer.start)
+    return start_with_state_partitions(spark, parts, writer.start, state_store)
