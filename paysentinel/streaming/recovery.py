@@ -46,8 +46,14 @@ def _leg(spark: SparkSession, landing: str, layout: monitor.MonitorLayout) -> No
         "gateway_metrics": lambda: monitor.start_gateway_metrics(routed, layout, monitor.BACKFILL),
         "dead_letter_metrics": lambda: monitor.start_dead_letter_metrics(routed, layout, monitor.BACKFILL),
     }
-    for job in JOBS:
-        starts[job]().awaitTermination()
+    running = [starts[job]() for job in JOBS]
+    try:
+        for q in running:
+            q.awaitTermination()
+    finally:
+        for q in running:
+            if q.isActive:
+                q.stop()
 
 
 def run_drill(spark: SparkSession, messages: DataFrame, layout: monitor.MonitorLayout, files: int = 8, legs: int = 3) -> DataFrame:
