@@ -192,7 +192,8 @@ def payment_id_reuse(valid: DataFrame) -> DataFrame:
     )
 
 
-def route_counts(routes: DataFrame, group: list[Column]) -> list[Column]:
+def route_counts() -> list[Column]:
+    """Records and records per route, as aggregate columns."""
     return [
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("route") == ON_TIME).alias("on_time"),
@@ -207,7 +208,7 @@ def partition_lateness(routes: DataFrame) -> DataFrame:
     return (
         routes.select("kafka_partition", bucket_start(F.col("ingest_ts"), 3600).alias("hour_start"), "route", delay.alias("_d"))
         .groupBy("kafka_partition", "hour_start")
-        .agg(*route_counts(routes, []), F.max("_d").alias("max_delay_seconds"))
+        .agg(*route_counts(), F.max("_d").alias("max_delay_seconds"))
     )
 
 
@@ -217,7 +218,7 @@ def rejection_rate(routes: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     counted = (
         routes.select(*window_bounds(ts, seconds), "route")
         .groupBy("window_start", "window_end")
-        .agg(*route_counts(routes, []))
+        .agg(*route_counts())
     )
     return counted.withColumn(
         "rejection_rate", F.try_divide((F.col("late") + F.col("invalid")).cast("double"), F.col("records").cast("double"))
