@@ -40,12 +40,16 @@ def duplicate_deliveries(decoded: DataFrame) -> DataFrame:
     """Event ids delivered in more than one record, with delivery counts and spread.
 
     One pass, two partial aggregates: records are first reduced to one row
-    per (event id, payload text) carrying its count, arrival range and the set
-    of topic partitions it came through (bounded by the topic's partition
+    per (event id, payload) carrying its count, arrival range and the set of
+    topic partitions it came through (bounded by the topic's partition
     count), so copies of one event collapse inside each map task; the second
-    aggregate per event id then counts distinct payloads exactly.
+    aggregate per event id then counts distinct payloads.  Payloads are
+    compared by their SHA-256 digest, so the shuffle carries 32 bytes per
+    record instead of the payload text (up to tens of kilobytes).
     """
-    rows = decoded.filter(F.col("event_id").isNotNull()).select("event_id", "raw_payload", "ingest_ts", "kafka_partition")
+    rows = decoded.filter(F.col("event_id").isNotNull()).select(
+        "event_id", F.sha2(F.col("raw_payload"), 256).alias("raw_payload"), "ingest_ts", "kafka_partition"
+    )
     per_payload = rows.groupBy("event_id", "raw_payload").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("ingest_ts").alias("_first"),
