@@ -119,3 +119,21 @@ def test_gateway_metrics_stream_over_many_micro_batches_equals_the_batch_metrics
     assert streamed == expected
     log = spark.read.parquet(layout.gateway_changelog)
     assert log.select("batch_id").distinct().count() > 1
+
+
+def test_fanout_application_stops_every_query_when_one_output_fails(spark):
+    import pytest
+
+    root = tempfile.mkdtemp(prefix="fanout-")
+    records = [(payment(event_id=f"e{i}", event_timestamp=iso(T0)), T0) for i in range(5)] + [("{broken", T0)]
+    landing = _land(spark, f"{root}/in", [records])
+    blocked = f"{root}/not-a-folder"
+    with open(blocked, "w") as fh:
+        fh.write("a file where the dead-letter folder should be")
+    layout = monitor.MonitorLayout(f"{root}/app")
+    messages = message_file_stream(spark, landing)
+    from paysentinel.streaming import fanout
+
+    with pytest.raises(Exception):
+        fanout.run_monitor(spark, messages, layout, {"processingTime": "1 second"}, target=blocked)
+    assert spark.streams.active == []
