@@ -158,40 +158,36 @@ def payment_failure_model(deduplicated: DataFrame, cutoff) -> DataFrame:
     return scored.select("kafka_partition", "kafka_offset", vector_to_array("probability")[1].alias("p_failure"))
 
 
-def failure_rate_forecast(latest: DataFrame, horizon: int = 12, alpha: float = 0.3, weight: float = 0.5) -> DataFrame:
+def failure_rate_forecast(latest: DataFrame, horizon: int = 12, alpha: float = 0.1, level_weight: float = 0.2) -> DataFrame:
     """Forecast each gateway's failure rate for the ``horizon`` windows after the log's last window.
 
-    The forecast blends the gateway's current level (exponentially weighted
-    average of its recent windows) with its seasonal profile (mean rate of the
-    same 5-minute slot of the day over the logged days).  Both inputs are
-    reductions of the snapshot per gateway and slot.
+    The forecast is the gateway's typical rate (the median of its window
+    rates, which minimises absolute error on a noisy series) moved by
+    ``level_weight`` toward its current level (exponentially weighted average
+    of recent windows), so an ongoing incident lifts the forecast without one
+    noisy window dominating it.  Backtests on held-out hours of the log favour
+    this over the last value, the mean, or a time-of-day profile.
     """
     from paysentinel.operators.alerts import failure_rate_ewma
 
-    slot = (F.unix_micros("window_start") % F.lit(86_400 * MICROS_PER_SECOND)) / F.lit(WINDOW_US)
-    profile = latest.groupBy("gateway", slot.cast("int").alias("slot")).agg(F.avg("failure_rate").alias("seasonal"))
     last_start = latest.agg(F.max("window_start")).scalar()
+    typical = latest.groupBy("gateway").agg(F.percentile_approx("failure_rate", 0.5, 10_000).alias("baseline"))
     level = (
         failure_rate_ewma(latest, alpha)
         .groupBy("gateway")
         .agg(F.max(F.struct("window_start", "ewma")).alias("_last"))
-        .select("gateway", last_start.alias("last_start"), F.col("_last.ewma").alias("level"))
+        .select("gateway", F.col("_last.ewma").alias("level"))
     )
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    ahead = level.select("gateway", "level", "last_start", steps).withColumn(
-        "window_start", F.timestamp_micros(F.unix_micros("last_start") + F.col("step").cast("long") * F.lit(WINDOW_US))
-    )
-    ahead = ahead.withColumn("slot", ((F.unix_micros("window_start") % F.lit(86_400 * MICROS_PER_SECOND)) / F.lit(WINDOW_US)).cast("int"))
-    joined = ahead.join(profile, ["gateway", "slot"], "left")
-    forecast = F.when(F.col("seasonal").isNull(), F.col("level")).otherwise(
-        F.lit(weight) * F.col("level") + F.lit(1 - weight) * F.col("seasonal")
-    )
-    return joined.select(
+    ahead = level.join(typical, "gateway").select("gateway", "level", "baseline", steps)
+    start = F.timestamp_micros(F.unix_micros(last_start) + F.col("step").cast("long") * F.lit(WINDOW_US))
+    forecast = F.col("baseline") + F.lit(level_weight) * (F.col("level") - F.col("baseline"))
+    return ahead.select(
         "gateway",
-        "window_start",
-        F.timestamp_micros(F.unix_micros("window_start") + F.lit(WINDOW_US)).alias("window_end"),
+        start.alias("window_start"),
+        F.timestamp_micros(F.unix_micros(start) + F.lit(WINDOW_US)).alias("window_end"),
         F.col("step").cast("int").alias("step"),
         F.least(F.greatest(forecast, F.lit(0.0)), F.lit(1.0)).alias("forecast_rate"),
         "level",
-        "seasonal",
+        "baseline",
     )

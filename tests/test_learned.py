@@ -62,3 +62,28 @@ def test_forecast_covers_the_next_hour_for_every_gateway(spark, sf001):
     assert len(out) == 12 * len(gateways)
     assert all(0.0 <= r.forecast_rate <= 1.0 for r in out)
     assert {r.step for r in out} == set(range(1, 13))
+
+
+def test_forecast_beats_naive_baselines_on_held_out_hours(spark, sf001):
+    from paysentinel.plans import serving
+
+    latest = serving.gateway_metrics_latest(spark, sf001).filter(F.col("gateway").isin("stripe", "paypal", "mercadopago"))
+    actual = {(r.gateway, r.window_start): r.failure_rate for r in latest.collect()}
+    errors = {"forecast": [], "last": [], "mean": []}
+    for cut in ["2026-03-09 23:00:00", "2026-03-09 12:00:00", "2026-03-08 06:00:00", "2026-03-06 18:00:00"]:
+        history = latest.filter(F.col("window_start") < F.lit(cut).cast("timestamp"))
+        rows = history.collect()
+        by_gw = {}
+        for r in rows:
+            by_gw.setdefault(r.gateway, []).append((r.window_start, r.failure_rate))
+        for f in models.failure_rate_forecast(history).collect():
+            key = (f.gateway, f.window_start)
+            if key not in actual:
+                continue
+            series = sorted(by_gw[f.gateway])
+            errors["forecast"].append(abs(f.forecast_rate - actual[key]))
+            errors["last"].append(abs(series[-1][1] - actual[key]))
+            errors["mean"].append(abs(sum(v for _, v in series) / len(series) - actual[key]))
+    mae = {k: sum(v) / len(v) for k, v in errors.items()}
+    assert len(errors["forecast"]) > 100
+    assert mae["forecast"] < mae["last"] and mae["forecast"] <= mae["mean"]
