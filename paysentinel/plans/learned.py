@@ -40,6 +40,7 @@ def failure_model_cutoff(spark: SparkSession, folder: str):
 
 
 def payment_failure_model(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Train on the payment day until 18:00 UTC and score each later payment's failure probability."""
     columns = ["kafka_partition", "kafka_offset", "event_timestamp", "order_id", "payment_id", "gateway", "currency", "amount", "status"]
     if cutoff is None:
         cutoff = failure_model_cutoff(spark, folder)
@@ -48,4 +49,5 @@ def payment_failure_model(spark: SparkSession, folder: str, cutoff=None) -> Data
 
 
 def failure_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast each gateway's failure rate for the hour after the log ends."""
     return models.failure_rate_forecast(gateway_metrics_latest(spark, folder))

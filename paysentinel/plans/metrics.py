@@ -15,10 +15,12 @@ def gateway_metrics_5min(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gateway_metrics_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The six gateway metrics over one-hour event-time windows."""
     return metrics.window_metrics(payments_on_time(spark, folder), metrics.ONE_HOUR)
 
 
 def gateway_metrics_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """The six gateway metrics over 10-minute windows starting every 5 minutes."""
     return metrics.sliding_window_metrics(payments_on_time(spark, folder), 600, 300)
 
 
@@ -41,12 +43,15 @@ def gateway_currency_metrics_5min(spark: SparkSession, folder: str) -> DataFrame
 
 
 def dead_letter_metrics_5min(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead letters per 5-minute window (event time, else arrival time) and reason."""
     return metrics.dead_letter_counts(dead_letters(spark, folder), metrics.FIVE_MINUTES)
 
 
 def gateway_metrics_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """The gateway metrics replayed as a per-minute micro-batch changelog of cumulative versions."""
     return changelog.gateway_changelog(payments_on_time(spark, folder))
 
 
 def dead_letter_metrics_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """The dead-letter counts replayed as a per-minute micro-batch changelog."""
     return changelog.dead_letter_changelog(dead_letters(spark, folder))

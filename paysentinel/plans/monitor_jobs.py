@@ -82,6 +82,7 @@ def backfill(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 
 def payment_monitor_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch run of the whole monitor into a fresh folder; records per route."""
     return backfill(spark, folder, new_job_dir(spark, "payment_monitor_backfill"))
 
 
@@ -107,6 +108,7 @@ def upsert_batches(spark: SparkSession, changes: DataFrame, key: list[str], targ
 
 
 def metrics_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the gateway changelog day by day to a keyed snapshot table; the final snapshot."""
     log = gateway_log(spark, folder)
     out = upsert_batches(spark, log, snapshot.GATEWAY_KEY, new_job_dir(spark, "metrics_snapshot_upsert"))
     return out.select(
@@ -116,6 +118,7 @@ def metrics_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dead_letter_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the dead-letter changelog day by day to a keyed snapshot table; the final snapshot."""
     log = dead_letter_log(spark, folder)
     out = upsert_batches(spark, log, snapshot.DEAD_LETTER_KEY, new_job_dir(spark, "dead_letter_snapshot_upsert"))
     return out.select("window_start", "window_end", "reason", "event_count", "_loaded_at", "batch_id")

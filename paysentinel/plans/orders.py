@@ -35,27 +35,33 @@ def reconciliation_inputs(spark: SparkSession, folder: str):
 
 
 def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders paired with on-time payments made within 15 minutes: matched, mismatch, unpaid, orphan."""
     return rec.reconcile(*reconciliation_inputs(spark, folder))
 
 
 def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciliation outcomes per hour and status with amount totals."""
     return rec.reconciliation_summary(order_reconciliation(spark, folder))
 
 
 def order_payment_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from each paid order to its first successful payment and the attempts before it."""
     return rec.order_payment_latency(*reconciliation_inputs(spark, folder))
 
 
 def customer_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: orders, paid orders, payment attempts and failures."""
     return rec.customer_payment_summary(first_orders(spark, folder), payments_deduplicated(spark, folder))
 
 
 def top_customers(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The customers placing the most distinct orders."""
     decoded = orders_decoded(spark, folder)
     return rec.top_customers(decoded.filter(F.col("valid")), first_valid_order_per_id(decoded), k)
 
 
 def distinct_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct orders and estimated distinct customers per hour."""
     return distinct_customers_per_hour(orders_decoded(spark, folder).filter(F.col("valid")))
 
 

@@ -24,32 +24,40 @@ def routed(spark: SparkSession, folder: str, **route_options) -> DataFrame:
 
 
 def payment_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's route (invalid_schema, late_arrival or on_time) with its position, arrival and event time."""
     return routed(spark, folder).select("kafka_partition", "kafka_offset", "ingest_ts", "event_timestamp", "route")
 
 
 def payments_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded payments whose required members are all present, on time or late."""
     return routing.valid(routed(spark, folder))
 
 
 def payments_invalid(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded payments missing a required member, including unreadable payloads, times and amounts."""
     return routing.invalid(routed(spark, folder))
 
 
 def payments_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid payments no more than 120 s older than their arrival; they feed the archive and the metrics."""
     return routing.on_time(routed(spark, folder))
 
 
 def payments_late(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid payments more than 120 s older than their arrival, bound for the dead-letter output."""
     return routing.late(routed(spark, folder))
 
 
 def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid and late payments in one set, tagged with their reason."""
     return routing.dead_letters(routed(spark, folder))
 
 
 def dead_letter_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead letters as keyed messages: order id as key, JSON of the decoded members and reason as value."""
     return envelope(dead_letters(spark, folder))
 
 
 def payments_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """The first arrival of each event id among on-time payments."""
     return first_arrival(payments_on_time(spark, folder), "event_id")

@@ -25,24 +25,28 @@ def _deploy(spark: SparkSession, folder: str, job: str):
 
 
 def payment_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the archive stream: on-time payments to event-date partitioned Parquet, exactly once."""
     layout, routed = _deploy(spark, folder, "payment_archive_stream")
     monitor.start_archive(routed, layout, monitor.BACKFILL).awaitTermination()
     return results.archive(spark, layout)
 
 
 def dead_letter_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the dead-letter stream: every invalid or late record as a keyed envelope."""
     layout, routed = _deploy(spark, folder, "dead_letter_stream")
     monitor.start_dead_letters(routed, layout, trigger=monitor.BACKFILL).awaitTermination()
     return results.dead_letters(spark, layout)
 
 
 def gateway_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the gateway metrics stream and return the newest version of each window and gateway."""
     layout, routed = _deploy(spark, folder, "gateway_metrics_stream")
     monitor.start_gateway_metrics(routed, layout, monitor.BACKFILL).awaitTermination()
     return results.gateway_snapshot(spark, layout)
 
 
 def dead_letter_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the dead-letter count stream and return the newest count of each window and reason."""
     layout, routed = _deploy(spark, folder, "dead_letter_metrics_stream")
     monitor.start_dead_letter_metrics(routed, layout, monitor.BACKFILL).awaitTermination()
     return results.dead_letter_snapshot(spark, layout)
