@@ -62,9 +62,16 @@ def run_monitor(
         finally:
             _stop_all(outputs)
         return
+    spark.streams.resetTerminated()
     queries = [start_router(messages, layout, trigger)] + start_outputs(spark, layout, schema, trigger, target)
     try:
-        spark.streams.awaitAnyTermination()
+        # Other queries of the session may end meanwhile; wait until one of ours does.
+        while all(q.isActive for q in queries):
+            spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()
+        failed = [q.exception() for q in queries if q.exception() is not None]
+        if failed:
+            raise failed[0]
     finally:
         _stop_all(queries)
 
