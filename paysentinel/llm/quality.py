@@ -19,12 +19,13 @@ MAX_TEXTS_PER_HOST = 100
 #: A document is depleted when less than this percentage of its words stands in other lines.
 MIN_LEFT_PERCENT = 10
 
-SPACES = "\t\n\x0b\f\r"
+#: Characters between words.
+SPACES = r" \t\n\x0B\f\r"
 
 
 def words_of(text) -> F.Column:
     """The words of a text: runs without space, tab, newline, vertical tab, form feed or carriage return."""
-    return F.array_remove(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), "")
+    return F.filter(F.split(text, f"[{SPACES}]+"), lambda w: w != "")
 
 
 def _repeated_starts(windows: str) -> tuple[F.Column, F.Column]:
@@ -52,9 +53,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
     counted = words.withColumns(
         {
             "n_words": F.size("_words").cast("long"),
-            "word_chars": F.length(F.translate(text, " " + SPACES, "")).cast("long"),
-            "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
-            "_lines": F.filter(F.split(text, "\n", -1), lambda x: F.length(F.translate(x, " " + SPACES, "")) > 0),
+            "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
+            "_lines": F.filter(F.split(text, "\n", -1), lambda x: x.rlike(f"[^{SPACES}]")),
             "_windows": F.expr("transform(slice(_words, 1, greatest(size(_words) - 2, 0)), (w, i) -> xxhash64(w, _words[i + 1], _words[i + 2]))"),
         }
     ).drop("_words")
@@ -87,7 +88,7 @@ def line_hashes(text) -> F.Column:
     Lines are compared in lower case, with every number written as 0 and runs
     of spaces as one, so dates and page numbers do not hide boilerplate.
     """
-    plain = F.regexp_replace(F.regexp_replace(F.translate(F.lower(text), "\t\x0b\f\r", "    "), "[0-9]+", "0"), " {2,}", " ")
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
     return F.transform(F.split(plain, "\n", -1), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from paysentinel.session import materialize
 from paysentinel.sources.tables import read_table
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents table; texts go to Python tasks in batches of bounded size."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
     return read_table(spark, folder, "documents")
 
 
