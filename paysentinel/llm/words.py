@@ -97,8 +97,11 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ends, np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
 
 
-def word_blocks(column: pa.Array, fold_case: bool = False) -> Iterator[Words]:
-    """The words of every text of ``column``, block by block; ``fold_case`` hashes A-Z as a-z."""
+def word_blocks(column: pa.Array, fold_case: bool = False, separators: np.ndarray = _SEPARATOR) -> Iterator[Words]:
+    """The words of every text of ``column``, block by block.
+
+    ``fold_case`` hashes A-Z as a-z; ``separators`` marks the bytes between words.
+    """
     offsets, data = text_buffers(column)
     keys = _FOLDED_KEYS if fold_case else _BYTE_KEYS
     first, n = 0, len(offsets) - 1
@@ -108,7 +111,7 @@ def word_blocks(column: pa.Array, fold_case: bool = False) -> Iterator[Words]:
         own = offsets[first : last + 1] - offsets[first]
         block = data[offsets[first] : offsets[last]]
         inside = np.zeros(len(block) + 2, bool)
-        np.logical_not(_SEPARATOR[block], out=inside[1:-1])
+        np.logical_not(separators[block], out=inside[1:-1])
         begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
         edges = own[1:-1]
         edges = edges[(edges > 0) & (edges < len(block))]  # a word never reaches into the next text
@@ -119,13 +122,18 @@ def word_blocks(column: pa.Array, fold_case: bool = False) -> Iterator[Words]:
         first = last
 
 
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of runs of given lengths, one run after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) - np.repeat(before - starts, lengths)
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Start word and text number of every run of ``size`` consecutive words inside one text."""
     last = words.bounds[1:] - size
     counts = np.maximum(last - words.bounds[:-1] + 1, 0)
     text = np.repeat(np.arange(len(counts)), counts)
-    before = np.concatenate([[0], np.cumsum(counts)])[:-1]
-    return np.arange(len(text)) - np.repeat(before - words.bounds[:-1], counts), text
+    return ragged(words.bounds[:-1], counts), text
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
