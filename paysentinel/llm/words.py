@@ -74,12 +74,12 @@ class _Powers:
         return self.up, self.down
 
 
-_POWERS = _Powers()
+POWERS = _Powers()
 
 
 def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each run ``values[start:end]``; equal runs get equal hashes wherever they stand."""
-    up, down = _POWERS.get(len(values) + 1)
+    up, down = POWERS.get(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts])
