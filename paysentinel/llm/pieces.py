@@ -27,6 +27,7 @@ from paysentinel.llm.tables import read_documents
 SPACE = 0x2581
 MODEL_FILE = "piece_bpe_32k.model"
 _CACHE_BITS = 20
+_FLAG_BITS = np.uint64((1 << 20) - 1)
 
 
 class Vocabulary:
@@ -46,6 +47,8 @@ class Vocabulary:
         keys = w.sequence_hashes(w.mix(codes.astype(np.uint64) + np.uint64(1)), ends - [len(pieces[i]) for i in ids], ends)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.asarray(ids, np.int64)[order]
+        self.flags = np.zeros(int(_FLAG_BITS) + 1, bool)
+        self.flags[self.keys & _FLAG_BITS] = True
         self.longest = max(map(len, self.score))
         self.pair_keys = np.full(1 << _CACHE_BITS, -1, np.int64)
         self.pair_allowed = np.zeros(1 << _CACHE_BITS, bool)
@@ -113,36 +116,52 @@ class Vocabulary:
         self.pair_keys[at[once]], self.pair_allowed[at[once]] = new[once], found[once]
         return allowed
 
-    def _search(self, words: np.ndarray) -> np.ndarray:
-        """Pieces of words of one length, a row of characters each: the id that ends at every place, -1 for none or -2 for an unknown character."""
+    def _search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Backpointers of words of one length, a row of characters each: the id of the piece that ends at every place, and its size.
+
+        The id is -2 for a character outside the vocabulary.
+        """
         n, length = words.shape
         up, down = w.POWERS.get(length + 1)
-        total = np.zeros((n, length + 1), np.uint64)
-        np.cumsum(w.mix(words.astype(np.uint64) + np.uint64(1)) * up[:length], axis=1, out=total[:, 1:])
+        total = np.zeros((length + 1, n), np.uint64)
+        np.cumsum(w.mix(words.T.astype(np.uint64) + np.uint64(1)) * up[:length, None], axis=0, out=total[1:])
         longest = min(self.longest, length)
-        # candidates[k][:, i]: the piece of k + 1 characters that starts at i.
+        best = np.full((length + 1, n), -1, np.int64)
+        sizes = np.zeros((length + 1, n), np.int64)
+        # candidates[k][i]: the words that have a piece of k + 1 characters from character i on, and that piece.
         candidates = []
         for size in range(1, longest + 1):
-            key = w.mix((total[:, size:] - total[:, :-size]) * down[: length - size + 1])
+            key = w.mix((total[size:] - total[:-size]) * down[: length - size + 1, None])
+            start, word = np.nonzero(self.flags[key & _FLAG_BITS])
+            key = key[start, word]
             place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            candidates.append(np.where(self.keys[place] == key, self.ids[place], -1))
-        candidates[0] = np.where(candidates[0] < 0, -2, candidates[0])
-        best = np.full((n, length + 1), -1, np.int64)
-        sizes = np.zeros((n, length + 1), np.int64)
+            found = self.keys[place] == key
+            piece = self.ids[place[found]]
+            start, word = start[found], word[found]
+            if size == 1:
+                single = np.full((length, n), -2, np.int64)
+                single[start, word] = piece
+                candidates.append([(np.arange(n), row) for row in single])
+            else:
+                edges = np.searchsorted(start, np.arange(length - size + 2))
+                candidates.append([(word[i:j], piece[i:j]) for i, j in zip(edges[:-1], edges[1:], strict=True)])
         for end in range(1, length + 1):
-            for size in range(1, min(longest, end) + 1):
-                piece = candidates[size - 1][:, end - size]
-                rows = np.flatnonzero((piece != -1) & (sizes[:, end] == 0) & ((sizes[:, end - size] > 0) | (end == size)))
+            for size in range(min(longest, end), 0, -1):
+                rows, here = candidates[size - 1][end - size]
+                free = sizes[end, rows] == 0
+                if end > size:
+                    free &= sizes[end - size, rows] > 0
+                rows, here = rows[free], here[free]
                 if not len(rows):
                     continue
                 if end > size:
-                    before, here = best[rows, end - size], piece[rows]
-                    known = (before >= 0) & (here >= 0)
+                    before = best[end - size, rows]
+                    known = np.flatnonzero((before >= 0) & (here >= 0))
                     fits = np.ones(len(rows), bool)
                     fits[known] = self.may_follow(before[known], here[known])
-                    rows = rows[fits]
-                best[rows, end], sizes[rows, end] = piece[rows], size
-        return best, sizes
+                    rows, here = rows[fits], here[fits]
+                best[end, rows], sizes[end, rows] = here, size
+        return best.T, sizes.T
 
     def split(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words of one length, one word after the other, and how many each word has."""
