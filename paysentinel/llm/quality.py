@@ -82,38 +82,37 @@ def failed_base(n_words="n_words", n_repeat_words="n_repeat_words") -> F.Column:
     return (F.col(n_words) < MIN_WORDS) | (100 * F.col(n_repeat_words) > MAX_REPEATED_PERCENT * F.col(n_words))
 
 
-def line_hashes(text) -> F.Column:
-    """Hash of every line of a text after normalising it, in order; a blank line has null.
+def line_marks(text) -> F.Column:
+    """Of every line of a text, in order: the hash of its normalised form and its number of words; null for a blank line.
 
     Lines are compared in lower case, with every number written as 0 and runs
-    of spaces as one, so dates and page numbers do not hide boilerplate.
+    of white space as one space, so dates and page numbers do not hide boilerplate.
     """
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
-    return F.transform(F.split(plain, "\n", -1), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
+    trimmed = F.transform(F.split(plain, "\n", -1), F.trim)
+    return F.transform(trimmed, lambda x: F.when(x != "", F.struct(F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("words"))))
 
 
 def document_lines(docs: DataFrame, host: str) -> DataFrame:
-    """One row per document and line that is not blank: doc_id, host, copy, rest, line hash.
+    """One row per document and line that is not blank: doc_id, host, copy, rest, line, words.
 
     ``copy`` identifies the exact text and ``rest`` is the smallest line hash
     of the document other than this line.  Unrelated documents differ in
     ``rest``; versions of one document mostly agree in it.
     """
     text = text_or_empty()
-    hashed = docs.select(
-        F.col("doc_id"),
-        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-        F.xxhash64(text).alias("copy"),
-        F.array_compact(line_hashes(text)).alias("lines"),
+    marked = docs.select(
+        "doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(text).alias("copy"), F.array_compact(line_marks(text)).alias("marks")
     )
-    least = hashed.withColumn("least", F.slice(F.sort_array(F.array_distinct("lines")), 1, 2))
-    return least.select("doc_id", "host", "copy", "least", F.explode("lines").alias("line")).select(
-        "doc_id", "host", "copy", F.when(F.get("least", F.lit(0)) != F.col("line"), F.get("least", F.lit(0))).otherwise(F.get("least", F.lit(1))).alias("rest"), "line"
+    least = marked.withColumn("least", F.slice(F.sort_array(F.array_distinct("marks.line")), 1, 2))
+    first, second = F.get("least", F.lit(0)), F.get("least", F.lit(1))
+    return least.select("doc_id", "host", "copy", "least", F.inline("marks")).select(
+        "doc_id", "host", "copy", F.when(first != F.col("line"), first).otherwise(second).alias("rest"), "line", "words"
     )
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS_PER_HOST) -> DataFrame:
-    """``doc_id`` and ``boilerplate``, the distinct hashes of its lines that are above the host's limit; only documents with any.
+    """The lines of ``document_lines`` that are above their host's limit: doc_id, line, words.
 
     A line is above the limit when more than ``max_texts`` distinct texts of
     the host have it and at least half as many unrelated ones, so that a page
@@ -126,47 +125,38 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", max_texts: int = MA
     frequent = (
         texts.groupBy("host", "line")
         .agg(F.sum("texts").alias("texts"), F.count("*").alias("unrelated"))
-        .filter((F.col("texts") > max_texts) & (2 * F.col("unrelated") > max_texts) & (2 * F.col("unrelated") >= F.col("texts")))
+        .filter((F.col("texts") > max_texts) & (2 * F.col("unrelated") >= F.col("texts")))
         .select("host", "line")
     )
-    return lines.join(frequent, ["host", "line"]).groupBy("doc_id").agg(F.collect_set("line").alias("boilerplate"))
-
-
-def remove_boilerplate(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS_PER_HOST) -> DataFrame:
-    """``docs`` with ``left_text``: the text without its host's boilerplate lines, or as it was where it has none."""
-    found = boilerplate_lines(docs, host, max_texts)
-    kept = F.expr("filter(split(text, '\n', -1), (x, i) -> not coalesce(array_contains(boilerplate, _hashes[i]), false))")
-    return (
-        docs.join(found, "doc_id", "left")
-        .withColumn("_hashes", F.when(F.col("boilerplate").isNotNull(), line_hashes(F.col("text"))))
-        .withColumn("left_text", F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .drop("boilerplate", "_hashes")
-    )
+    return lines.join(frequent, ["host", "line"]).select("doc_id", "line", "words")
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS_PER_HOST) -> DataFrame:
-    """``doc_id``, the text measures, base_failed, left_text, n_left_words and kept, one row per document.
+    """``doc_id``, the text measures, base_failed, boilerplate_words, boilerplate (line hashes) and kept, one row per document.
 
     A document is kept unless it fails the base rules (too short, or mostly
     repeated phrases) or is depleted: what is left without the host's
     boilerplate lines is under ``MIN_LEFT_PERCENT`` of its words.  A null or
     empty text fails as too short; documents without a host share one.
     """
-    plain = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col(host).alias("host"))
-    measured = text_measures(remove_boilerplate(plain, "host", max_texts).drop("host")).withColumn("base_failed", failed_base())
+    measures = text_measures(docs.select("doc_id", F.col("text").cast("string").alias("text"))).drop("text")
+    found = boilerplate_lines(docs, host, max_texts).groupBy("doc_id").agg(F.sum("words").alias("boilerplate_words"), F.collect_set("line").alias("boilerplate"))
     return (
-        measured.withColumn("n_left_words", F.when(F.col("left_text").eqNullSafe(F.col("text")), F.col("n_words")).otherwise(F.size(words_of(F.coalesce("left_text", F.lit("")))).cast("long")))
-        .withColumn("kept", ~F.col("base_failed") & (100 * F.col("n_left_words") >= MIN_LEFT_PERCENT * F.col("n_words")))
-        .drop("text")
+        measures.withColumn("base_failed", failed_base())
+        .join(found, "doc_id", "left")
+        .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)).cast("long"))
+        .withColumn("kept", ~F.col("base_failed") & (100 * (F.col("n_words") - F.col("boilerplate_words")) >= MIN_LEFT_PERCENT * F.col("n_words")))
     )
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures and the verdict of every document, without the texts."""
-    return quality_verdicts(read_documents(spark, folder)).drop("left_text")
+    return quality_verdicts(read_documents(spark, folder)).drop("boilerplate")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, without boilerplate lines, in the columns they came with; n_chars follows the text."""
-    verdicts = quality_verdicts(docs).filter("kept").select("doc_id", "left_text")
-    return docs.join(verdicts, "doc_id").withColumns({"text": F.col("left_text")}).drop("left_text")
+    """The documents that pass, without their hosts' boilerplate lines, in the columns they came with."""
+    verdicts = quality_verdicts(docs).filter("kept").select("doc_id", F.col("boilerplate").alias("_boilerplate"))
+    marked = docs.join(verdicts, "doc_id").withColumn("_marks", F.when(F.col("_boilerplate").isNotNull(), line_marks(F.col("text"))))
+    left = F.expr("array_join(filter(split(text, '\\n', -1), (x, i) -> not coalesce(array_contains(_boilerplate, _marks[i].line), false)), '\\n')")
+    return marked.withColumn("text", F.when(F.col("_boilerplate").isNull(), F.col("text")).otherwise(left)).select(*docs.columns)

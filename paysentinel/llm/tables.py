@@ -9,10 +9,15 @@ from paysentinel.session import materialize
 from paysentinel.sources.tables import read_table
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents table; texts go to Python tasks in batches of bounded size."""
+def configure_batches(spark: SparkSession) -> None:
+    """Send texts to Python tasks in batches of bounded size, however long they are."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents table."""
+    configure_batches(spark)
     return read_table(spark, folder, "documents")
 
 
