@@ -139,7 +139,8 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_texts: int = MAX
     boilerplate lines is under ``MIN_LEFT_PERCENT`` of its words.  A null or
     empty text fails as too short; documents without a host share one.
     """
-    measures = text_measures(docs.select("doc_id", F.col("text").cast("string").alias("text"))).drop("text")
+    # A table, since a filter on the verdict would else be pushed into the measures and compute them for every word.
+    measures = staged(text_measures(docs.select("doc_id", F.col("text").cast("string").alias("text"))).drop("text"), "text_measures")
     found = boilerplate_lines(docs, host, max_texts).groupBy("doc_id").agg(F.sum("words").alias("boilerplate_words"), F.collect_set("line").alias("boilerplate"))
     return (
         measures.withColumn("base_failed", failed_base())
