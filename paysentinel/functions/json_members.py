@@ -3,8 +3,8 @@
 The payload is parsed once with ``from_json`` into a struct whose fields are
 ``VARIANT``: each member keeps its JSON type, so a number sent as a string,
 a string sent as a number or a nested object can be told apart and read as
-null, and numbers keep their exact decimal digits.  Malformed text and
-top-level values that are not objects land in a corrupt-record field.
+null, and numbers keep their exact decimal digits.  Text that is not exactly
+one JSON object gives null.
 """
 
 from __future__ import annotations
@@ -16,27 +16,37 @@ from pyspark.sql import types as T
 from paysentinel.functions.contracts import RecordContract
 from paysentinel.functions.timeparse import parse_iso_timestamp
 
-MALFORMED = "_malformed"
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 FLOAT_TYPES = ("DOUBLE", "FLOAT")
 
 
+#: JSON as the standard has it: names and texts stand in double quotes.
+STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+
+
 def payload_schema(contract: RecordContract) -> T.StructType:
-    fields = [T.StructField(n, T.VariantType(), True) for n in contract.names]
-    fields.append(T.StructField(MALFORMED, T.StringType(), True))
-    return T.StructType(fields)
+    return T.StructType([T.StructField(n, T.VariantType(), True) for n in contract.names])
+
+
+def _only_value(text: Column, schema: T.DataType, take) -> Column:
+    """The one JSON value that ``text`` consists of, as ``take`` reads it from a parsed array; null for anything else.
+
+    The parser stops after the first value.  As the first of two array members,
+    with ``{}`` behind it, text after the value is a syntax error or changes
+    the number of members.  The array is bound to a lambda so that it is parsed once.
+    """
+    array = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, STRICT)
+    return F.get(F.transform(F.array(array), take), F.lit(0))
 
 
 def parse_payload(text: Column, contract: RecordContract) -> Column:
-    """Parse payload text into a struct of variant members plus ``_malformed``."""
-    return F.from_json(
-        text, payload_schema(contract), {"columnNameOfCorruptRecord": MALFORMED, "mode": "PERMISSIVE"}
-    )
+    """Parse payload text into a struct of variant members; null when it is not exactly one JSON object."""
+    return _only_value(text, T.ArrayType(payload_schema(contract)), lambda a: F.when(F.size(a) == 2, F.get(a, F.lit(0))))
 
 
 def is_object(parsed: Column) -> Column:
     """True when the payload was a JSON object (empty, blank and null values are not)."""
-    return parsed.isNotNull() & parsed.getField(MALFORMED).isNull()
+    return parsed.isNotNull()
 
 
 def json_type(member: Column) -> Column:
@@ -82,5 +92,9 @@ def read_member(parsed: Column, name: str, kind: str) -> Column:
 
 def object_member_names(text: Column) -> Column:
     """Top-level member names of a JSON object payload (null when not an object)."""
-    whole = F.from_json(text, T.VariantType())
-    return F.map_keys(F.try_variant_get(whole, "$", "map<string,variant>"))
+
+    def names(a: Column) -> Column:
+        only = F.try_variant_get(a, "$[1]", "variant").isNotNull() & F.try_variant_get(a, "$[2]", "variant").isNull()
+        return F.when(only, F.map_keys(F.try_variant_get(a, "$[0]", "map<string,variant>")))
+
+    return _only_value(text, T.VariantType(), names)

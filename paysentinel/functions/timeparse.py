@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # ISO-8601 instants accepted as event times: date, 'T', time to the second,
 # an optional fraction of 1 to 6 digits, and an optional Z or +hh:mm / -hh:mm
 # offset (no offset means UTC).
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_SECOND = 1_000_000
 

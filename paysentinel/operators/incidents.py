@@ -130,19 +130,21 @@ def gateway_failover_shift(incidents: DataFrame, on_time: DataFrame, lookback_se
     """How each gateway's share of payments moved during each incident, against the hour before it.
 
     Per incident and gateway: payments in ``[started_at - lookback, started_at)``
-    and in ``[started_at, ended_at)`` (open incidents run to the last payment),
+    and in ``[started_at, ended_at)`` (open incidents run to the last payment, or end as they start if that was before),
     each gateway's share of all payments in both spans, and the change.  The
     time-range join is an equi-join on hour buckets: the (checked-small)
     incident spans are cut into hours, so each payment meets only the
     incidents around its own hour.
     """
-    last_ts = on_time.agg(F.max("event_timestamp")).scalar()
+    # A payment stamped far in the future must not stretch an open incident over years of hours.
+    latest = F.timestamp_micros(F.unix_micros(F.max("ingest_ts")) + F.lit(2 * 86_400 * 1_000_000))
+    last_ts = on_time.agg(F.least(F.max("event_timestamp"), latest)).scalar()
     spans = incidents.select(
         "incident_id",
         F.col("gateway").alias("incident_gateway"),
         F.timestamp_micros(F.unix_micros("started_at") - F.lit(lookback_seconds * 1_000_000)).alias("_from"),
         "started_at",
-        F.coalesce(F.col("ended_at"), F.timestamp_micros(F.unix_micros(last_ts) + F.lit(1))).alias("_to"),
+        F.greatest("started_at", F.coalesce(F.col("ended_at"), F.timestamp_micros(F.unix_micros(last_ts) + F.lit(1)))).alias("_to"),
     )
     buckets = small_side(spans.select("*", F.explode(_hour_buckets(F.col("_from"), F.col("_to"))).alias("_hour")))
     p = on_time.select(

@@ -128,5 +128,5 @@ def gateway_incident_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def gateway_failover_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Per incident, each gateway's share of on-time payments during it against the hour before."""
-    on_time = materialize(pay.payments_on_time(spark, folder).select("gateway", "event_timestamp"))
+    on_time = materialize(pay.payments_on_time(spark, folder).select("gateway", "event_timestamp", "ingest_ts"))
     return inc.gateway_failover_shift(read_incidents(spark, folder), on_time)

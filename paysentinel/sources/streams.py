@@ -66,9 +66,14 @@ def message_file_stream(
     return reader.parquet(path)
 
 
-def table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Replay one landed table ``<folder>/<table>.parquet`` as a stream."""
-    return message_file_stream(spark, folder, file_glob=f"{table}.parquet")
+def table_stream(spark: SparkSession, folder: str, table: str, max_bytes: int = 16 << 30) -> DataFrame:
+    """Replay one landed table ``<folder>/<table>.parquet``, a file or a folder of files, as a stream.
+
+    A micro-batch takes files of about ``max_bytes`` together, so that a long
+    history is worked through in bounded steps.
+    """
+    # As a pattern, the path may name a single file as well as a folder.
+    return spark.readStream.schema(MESSAGE_SCHEMA).option("maxBytesPerTrigger", max_bytes).parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
 def land_replay(messages: DataFrame, path: str, files: int) -> str:

@@ -150,3 +150,20 @@ def test_checkout_latency_quantiles_are_within_rank_error(spark, sf001):
             hi = sum(1 for v in values if v <= est + 1e-9) / len(values)
             assert lo - 0.01 <= q <= hi + 0.01
             assert any(abs(v - est) < 1e-6 for v in values)
+
+
+def test_open_incident_after_the_last_payment_and_a_payment_in_the_far_future(spark):
+    from pyspark.sql import functions as F
+
+    from paysentinel.operators.incidents import gateway_failover_shift
+
+    incidents = spark.sql(
+        "select 1L incident_id, 'stripe' gateway, timestamp'2026-03-20 00:00:00Z' started_at, cast(null as timestamp) ended_at "
+        "union all select 2L, 'stripe', timestamp'2026-03-09 10:00:00Z', null"
+    )
+    on_time = spark.sql(
+        "select 'stripe' gateway, timestamp'2026-03-09 10:30:00Z' event_timestamp, timestamp'2026-03-09 10:30:01Z' ingest_ts "
+        "union all select 'paypal', timestamp'9999-01-01 00:00:00Z', timestamp'2026-03-09 10:30:02Z'"
+    )
+    out = gateway_failover_shift(incidents, on_time)
+    assert out.filter(F.col("incident_id") == 2).count() >= 1
