@@ -110,8 +110,8 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 150, rate: float = 1
         first, number = distinct_words(block)
         bucket, owner = ngram_buckets(lowered(block), block.starts[first], block.ends[first])
         start, end, text = text_windows(block)
-        spots.append(bucket)
-        owners.append(owner + at)
+        spots.append(bucket.astype(np.int32))
+        owners.append((owner + at).astype(np.int32))
         hashes.append(block.hashes[first])
         numbers.append(number + at)
         edges.append((start + sum(map(len, numbers[:-1])), end + sum(map(len, numbers[:-1])), text + block.first))
@@ -119,9 +119,12 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 150, rate: float = 1
     # One entry for each distinct word of the sample.
     _, place, same = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
     bucket, owner, word = np.concatenate(spots), np.concatenate(owners), same[np.concatenate(numbers)]
+    del spots, owners, numbers, hashes
     keep = np.zeros(at, bool)
     keep[place] = True
-    bucket, owner = bucket[keep[owner]], same[owner[keep[owner]]]
+    chosen = keep[owner]
+    bucket, owner = bucket[chosen], same[owner[chosen]]
+    del chosen, same
     start, end, text = (np.concatenate(x) for x in zip(*edges, strict=True))
     by_text = np.argsort(text, kind="stable")
     start, end, text = start[by_text], end[by_text], text[by_text]
