@@ -1,10 +1,11 @@
 """Substring deduplication: passages of many words that also stand earlier in the corpus.
 
-Every window of ``size`` words is compared with all others by its hash, in a
-grouped minimum that finds where it first stands.  Most windows are unique and
-never leave their document: a window is represented by the smallest hash among its
-short word sequences, and only windows whose representative occurs elsewhere too are
-looked at one by one.  Equal windows have equal representatives, so none is missed.
+A window is represented by the smallest hash among its short word sequences, and
+neighbouring windows with one representative form a stretch.  Equal windows have
+equal representatives, so only stretches whose representative occurs elsewhere go on.
+Of stretches that are equal as a whole, all but the first are repeated in full, and
+only that first one can still differ from others: its windows are compared one by
+one, in a grouped minimum that finds where each first stands.
 """
 
 from __future__ import annotations
@@ -34,10 +35,11 @@ def _least_of(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _representatives(size: int):
-    """Stretches of windows that one short sequence represents: its hash, the document, the first window and how many.
+    """Stretches of windows that one short sequence represents: its hash, that of all words, the document, the first window and how many.
 
-    Hashes carry the place of their sequence in the low bits.  A text that
-    repeats itself thus has a stretch for each place, and counts them all.
+    Hashes carry the place of their sequence in the low bits, and the leftmost of equal
+    ones represents a window; equal windows thus never share a stretch.  Where places
+    start again from zero, each window is a stretch of its own.
     """
 
     def run(batches):
@@ -50,16 +52,18 @@ def _representatives(size: int):
                 at = np.arange(len(block.hashes) - SHORT + 1)
                 short = w.sequence_hashes(block.hashes, at, at + SHORT)
                 least = _least_of((short & ~_PLACE) | (at.astype(np.uint64) & _PLACE), size - SHORT + 1)[start]
-                first = np.flatnonzero(np.concatenate([[True], (np.diff(least) != 0) | (np.diff(text) != 0)]))
+                restart = start >> 20 != (start + size) >> 20
+                first = np.flatnonzero(np.concatenate([[True], (np.diff(least) != 0) | (np.diff(text) != 0) | restart[:-1]]))
                 counts = np.diff(np.append(first, len(start)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array((least[first] >> np.uint64(20)).astype(np.int64)),
+                        pa.array(w.sequence_hashes(block.hashes, start[first], start[first] + counts - 1 + size).view(np.int64)),
                         pa.array(ids[block.first + text[first]]),
                         pa.array((start[first] - block.bounds[text[first]]).astype(np.int32)),
                         pa.array(counts.astype(np.int32)),
                     ],
-                    names=["least", "doc_id", "at", "n"],
+                    names=["least", "whole", "doc_id", "at", "n"],
                 )
 
     return run
@@ -89,18 +93,26 @@ def _window_hashes(size: int):
 
 
 def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
-    """``doc_id`` and ``starts``: the word positions of its windows that also start earlier.
+    """``doc_id`` and ``repeated``: its stretches (at, n) of n windows from word ``at`` on that also start earlier.
 
     Earlier means in a document of smaller doc_id, or before in the same one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    stretches = staged(texts.mapInArrow(_representatives(size), "least long, doc_id long, at int, n int"), "window_stretches")
+    place = F.struct("doc_id", "at")
+    stretches = staged(texts.mapInArrow(_representatives(size), "least long, whole long, doc_id long, at int, n int"), "window_stretches")
     shared = stretches.groupBy("least").agg(F.count("*").alias("times")).filter("times > 1").select("least")
-    open_ = stretches.join(shared, "least").groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("stretches"))
+    stretches = staged(stretches.join(shared, "least"), "shared_stretches")
+
+    kinds = staged(stretches.groupBy("least", "whole").agg(F.min(F.struct("doc_id", "at", "n")).alias("first"), F.count("*").alias("times")), "stretch_kinds")
+    copied = kinds.filter("times > 1").select("least", "whole", F.struct("first.doc_id", "first.at").alias("first"))
+    copies = stretches.join(copied, ["least", "whole"]).filter(place != F.col("first")).select("doc_id", "at", "n")
+
+    several = kinds.groupBy("least").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("least")
+    open_ = kinds.join(several, "least").select("first.*").groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("stretches"))
     windows = staged(texts.join(open_, "doc_id").select("doc_id", "text", "stretches").mapInArrow(_window_hashes(size), "window long, doc_id long, at int"), "window_hashes")
-    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times")).filter("times > 1").select("window", "first")
-    later = windows.join(first, "window").filter(F.struct("doc_id", "at") != F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times")).filter("times > 1").select("window", "first")
+    later = windows.join(first, "window").filter(place != F.col("first")).select("doc_id", "at", F.lit(1).alias("n"))
+    return copies.unionByName(later).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("repeated"))
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -116,14 +128,14 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     def run(batches):
         for batch in batches:
             total, removed, left = [], [], []
-            for text, starts in zip(batch.column(1), batch.column(2), strict=True):
+            for text, repeated in zip(batch.column(1), batch.column(2), strict=True):
                 words = (text.as_py() or "").encode().split()
                 total.append(len(words))
-                if starts.is_valid:
+                if repeated.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
-                    at = starts.values.to_numpy()
+                    at, n = (repeated.values.field(k).to_numpy() for k in (0, 1))
                     np.add.at(change, at, 1)
-                    np.add.at(change, at + size, -1)
+                    np.add.at(change, at + n - 1 + size, -1)
                     kept = np.flatnonzero(np.cumsum(change)[:-1] == 0)
                     removed.append(len(words) - len(kept))
                     words = [words[i] for i in kept]
@@ -132,7 +144,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                 left.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(left, pa.string())], names=["doc_id", "n_words", "n_removed", "left_text"])
 
-    return texts.join(found, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(run, "doc_id long, n_words long, n_removed long, left_text string")
+    return texts.join(found, "doc_id", "left").select("doc_id", "text", "repeated").mapInArrow(run, "doc_id long, n_words long, n_removed long, left_text string")
 
 
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
