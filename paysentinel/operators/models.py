@@ -58,9 +58,21 @@ def window_features(metrics: DataFrame) -> DataFrame:
     )
 
 
+def close_open_incidents(incidents: DataFrame, windows: DataFrame, recovered: float = 0.5) -> DataFrame:
+    """Incidents whose missing end is the start of the gateway's first window with a failure rate under ``recovered`` since detection."""
+    open_ = small_side(incidents.filter("ended_at is null").select("incident_id", F.col("gateway").alias("_ig"), "detected_at"))
+    calm = windows.filter(F.col("failure_rate") < recovered).select("gateway", "window_start")
+    ends = (
+        calm.join(open_, (F.col("gateway") == F.col("_ig")) & (F.col("window_start") >= F.col("detected_at")))
+        .groupBy("incident_id")
+        .agg(F.min("window_start").alias("_end"))
+    )
+    return incidents.join(ends, "incident_id", "left").withColumn("ended_at", F.coalesce("ended_at", "_end")).drop("_end")
+
+
 def incident_labels(windows: DataFrame, incidents: DataFrame) -> DataFrame:
     """Label 1 when [window_start, window_end) overlaps an incident of that gateway."""
-    inc = small_side(incidents.select(F.col("gateway").alias("_ig"), "started_at", "ended_at"))
+    inc = small_side(close_open_incidents(incidents, windows).select(F.col("gateway").alias("_ig"), "started_at", "ended_at"))
     cond = (F.col("gateway") == F.col("_ig")) & overlaps(
         F.col("window_start"), F.col("window_end"), F.col("started_at"), F.col("ended_at")
     )

@@ -39,29 +39,20 @@ def _repeated_keys(df: DataFrame, key: str, other: str) -> DataFrame:
 def duplicate_deliveries(decoded: DataFrame) -> DataFrame:
     """Event ids delivered in more than one record, with delivery counts and spread.
 
-    One pass, two partial aggregates: records are first reduced to one row
-    per (event id, payload) carrying its count, arrival range and the set of
-    topic partitions it came through (bounded by the topic's partition
-    count), so copies of one event collapse inside each map task; the second
-    aggregate per event id then counts distinct payloads.  Payloads are
-    compared by their SHA-256 digest, so the shuffle carries 32 bytes per
-    record instead of the payload text (up to tens of kilobytes).
+    All measures are partial aggregates and none keeps a list, so an event id
+    sent with any number of payloads stays small.  Payloads are compared by
+    their SHA-256 digest, so the shuffle carries 32 bytes per record instead
+    of the payload text (up to tens of kilobytes).
     """
     rows = decoded.filter(F.col("event_id").isNotNull()).select(
-        "event_id", F.sha2(F.col("raw_payload"), 256).alias("raw_payload"), "ingest_ts", "kafka_partition"
+        "event_id", F.unhex(F.sha2(F.col("raw_payload"), 256)).alias("_digest"), "ingest_ts", "kafka_partition"
     )
-    per_payload = rows.groupBy("event_id", "raw_payload").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("ingest_ts").alias("_first"),
-        F.max("ingest_ts").alias("_last"),
-        F.collect_set("kafka_partition").alias("_parts"),
-    )
-    per_event = per_payload.groupBy("event_id").agg(
-        F.sum("_n").alias("deliveries"),
-        F.count("raw_payload").alias("distinct_payloads"),
-        F.min("_first").alias("first_ingest_ts"),
-        F.max("_last").alias("last_ingest_ts"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_parts")))).cast("long").alias("partitions"),
+    per_event = rows.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("_digest").alias("distinct_payloads"),
+        F.min("ingest_ts").alias("first_ingest_ts"),
+        F.max("ingest_ts").alias("last_ingest_ts"),
+        F.count_distinct("kafka_partition").alias("partitions"),
     )
     return per_event.filter(F.col("deliveries") > 1)
 
@@ -255,26 +246,15 @@ def gateway_volume_share(gateway_metrics: DataFrame) -> DataFrame:
     )
 
 
-def busiest_day_start(gateway_metrics: DataFrame) -> Column:
-    """Start (UTC midnight) of the day holding the most payments, as a scalar subquery."""
-    days = gateway_metrics.groupBy(utc_date(F.col("window_start")).alias("day")).agg(F.sum("total_payments").alias("n"))
-    top = days.orderBy(F.col("n").desc(), F.col("day")).limit(1)
-    return top.select(F.unix_date("day").cast("long") * F.lit(86_400 * MICROS_PER_SECOND)).scalar()
-
-
 def silence_windows(
-    gateway_metrics: DataFrame, spark, day: dt.date | None = None, gateways=KNOWN_GATEWAYS, seconds: int = FIVE_MINUTES
+    gateway_metrics: DataFrame, spark, day: dt.date, gateways=KNOWN_GATEWAYS, seconds: int = FIVE_MINUTES
 ) -> DataFrame:
     """Windows of ``day`` in which a listed gateway has no metrics row at all.
 
-    ``day`` defaults to the day holding the most payments.  The grid of the
-    day's windows times the listed gateways comes from the parameters
-    (288 x 3 rows for a day of 5-minute windows), never from the rows.
+    The grid of the day's windows times the listed gateways comes from the
+    parameters (288 x 3 rows for a day of 5-minute windows), never from the rows.
     """
-    if day is None:
-        start_us = busiest_day_start(gateway_metrics)
-    else:
-        start_us = F.lit(int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * MICROS_PER_SECOND)
+    start_us = F.lit(int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * MICROS_PER_SECOND)
     n = 86_400 // seconds
     grid = spark.range(n).select(
         F.timestamp_micros(start_us + F.col("id") * F.lit(seconds * MICROS_PER_SECOND)).alias("window_start"),

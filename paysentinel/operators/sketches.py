@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysentinel.functions.timeparse import bucket_start, seconds_between
+from paysentinel.session import materialize
 
 # Rank accuracy of the quantile sketch: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -32,13 +33,14 @@ def amount_quantiles(on_time: DataFrame) -> DataFrame:
 
 
 def distinct_customers_per_hour(valid_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact distinct orders and HyperLogLog++ distinct customers per hour, capped at the order count."""
-    hourly = valid_orders.select(bucket_start(F.col("event_timestamp"), 3600).alias("hour_start"), "order_id", "customer_id")
-    agg = hourly.groupBy("hour_start").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("_c"),
-    )
-    return agg.select("hour_start", "orders", F.least(F.col("_c"), F.col("orders")).alias("customers"))
+    """Exact distinct orders and HyperLogLog++ distinct customers per hour, capped at the order count.
+
+    Two aggregates joined on the hour: mixed in one, each (hour, order) pair would carry a sketch of its own.
+    """
+    hourly = materialize(valid_orders.select(bucket_start(F.col("event_timestamp"), 3600).alias("hour_start"), "order_id", "customer_id"), "hourly_orders")
+    orders = hourly.select("hour_start", "order_id").distinct().groupBy("hour_start").agg(F.count("order_id").alias("orders"))
+    customers = hourly.groupBy("hour_start").agg(F.approx_count_distinct("customer_id", rsd).alias("_c"))
+    return orders.join(customers, "hour_start").select("hour_start", "orders", F.least("_c", "orders").alias("customers"))
 
 
 def _misra_gries(capacity: int, key: str):
@@ -81,8 +83,6 @@ def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, epsilon: float = 0
     """
     capacity = math.ceil(1.0 / epsilon)
     schema = f"{key} string, count long, n long"
-    from paysentinel.session import materialize
-
     # The summaries are read three times (total, merge, cut): compute them once.
     summaries = materialize(df.select(key).mapInPandas(_misra_gries(capacity, key), schema))
     total = summaries.agg(F.sum("n")).scalar()

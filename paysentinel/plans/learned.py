@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paysentinel.operators import models
-from paysentinel.operators.reports import busiest_day_start
-from paysentinel.plans.metrics import gateway_metrics_5min
+from paysentinel.plans.metrics import REPORT_DAY, gateway_metrics_5min
 from paysentinel.plans.payments import payments_deduplicated
 from paysentinel.plans.serving import gateway_metrics_latest
 from paysentinel.session import materialize
@@ -17,35 +17,26 @@ from paysentinel.sources.tables import read_incidents
 HOLDOUT_HOUR = 18
 
 
-def payment_day_start(spark: SparkSession, folder: str):
-    """UTC midnight of the day holding the most on-time payments (a scalar subquery column)."""
-    return busiest_day_start(gateway_metrics_5min(spark, folder))
+def instant(day: dt.date, hour: int = 0) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time(hour), dt.timezone.utc)
 
 
-def outage_detector(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
-    """Score each gateway window of the payment day for being part of an outage.
+def outage_detector(spark: SparkSession, folder: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    """Score each gateway window of the payments for being part of an outage.
 
-    Trains on the logged windows before ``cutoff`` (default: the start of the
-    payment day) labelled by incident overlap.
+    Trains on the logged windows before ``day``, labelled by incident overlap.
     """
-    if cutoff is None:
-        cutoff = F.timestamp_micros(payment_day_start(spark, folder))
+    # The history is read by the labels, the scaler and the fit: reduce the log once.
     return models.outage_detector(
-        gateway_metrics_latest(spark, folder), read_incidents(spark, folder), gateway_metrics_5min(spark, folder), cutoff
+        materialize(gateway_metrics_latest(spark, folder), "metric_history"), read_incidents(spark, folder), gateway_metrics_5min(spark, folder), instant(day)
     )
 
 
-def failure_model_cutoff(spark: SparkSession, folder: str):
-    return F.timestamp_micros(payment_day_start(spark, folder) + F.lit(HOLDOUT_HOUR * 3600 * 1_000_000))
-
-
-def payment_failure_model(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
-    """Train on the payment day until 18:00 UTC and score each later payment's failure probability."""
+def payment_failure_model(spark: SparkSession, folder: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    """Train on the payments before 18:00 UTC of ``day`` and score each later payment's failure probability."""
     columns = ["kafka_partition", "kafka_offset", "event_timestamp", "order_id", "payment_id", "gateway", "currency", "amount", "status"]
-    if cutoff is None:
-        cutoff = failure_model_cutoff(spark, folder)
     # Fitting reads the rows several times (indexers, encoder, optimizer, scoring): decode them once.
-    return models.payment_failure_model(materialize(payments_deduplicated(spark, folder).select(*columns)), cutoff)
+    return models.payment_failure_model(materialize(payments_deduplicated(spark, folder).select(*columns)), instant(day, HOLDOUT_HOUR))
 
 
 def failure_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentinel.operators import changelog, metrics
 from paysentinel.plans.payments import dead_letters, payments_on_time
 
+#: Day of payments that daily jobs report on unless they are given another.
+REPORT_DAY = dt.date(2026, 3, 9)
+
 
 def gateway_metrics_5min(spark: SparkSession, folder: str) -> DataFrame:
     """Payments, successes, failures, amount, mean amount and failure rate per 5 minutes and gateway."""

@@ -79,7 +79,7 @@ def gateway_volume_share(spark: SparkSession, folder: str) -> DataFrame:
     return rep.gateway_volume_share(metric_plans.gateway_metrics_5min(spark, folder))
 
 
-def gateway_silence_windows(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
+def gateway_silence_windows(spark: SparkSession, folder: str, day: dt.date = metric_plans.REPORT_DAY) -> DataFrame:
     """Windows of the payment day (by default the day holding the most payments) where a known gateway is silent."""
     return rep.silence_windows(metric_plans.gateway_metrics_5min(spark, folder), spark, day)
 

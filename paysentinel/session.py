@@ -19,6 +19,8 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # An aggregate by the join's key would else keep a skewed join whole; the added shuffle carries partial aggregates only.
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     # Streaming session windows (first-arrival deduplication) merge sessions
     # inside each task before the shuffle, so a much-redelivered key arrives
@@ -31,12 +33,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
 
     Where the setting is unset, a folder under the session's warehouse
-    directory (``spark.sql.warehouse.dir``, shared storage on a cluster) is
-    used and recorded in the session, so later jobs of the session agree.
+    directory (``spark.sql.warehouse.dir``) is used and recorded in the
+    session, so later jobs of the session agree.  On a cluster that needs a
+    warehouse on shared storage: with a local one, this raises ValueError.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        on_one_machine = spark.sparkContext.master.split("[")[0] == "local"
+        if not on_one_machine and warehouse.startswith(("file:", "/")):
+            raise ValueError(f"Set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share")
         root = f"{warehouse.rstrip('/')}/_paysentinel_checkpoints"
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return root.rstrip("/")

@@ -3,9 +3,8 @@
 In production the monitor reads the broker (``kafka_message_stream``).  A
 landed export of a topic -- Parquet files of kafka_partition, kafka_offset,
 key, value, ingest_ts -- can be replayed through the same jobs as a file
-stream (``message_file_stream``); ``land_replay`` lays an export out as a
-sequence of files in arrival order so the replay is cut into micro-batches
-the way the broker would deliver it.
+stream (``message_file_stream``, ``table_stream``); ``arrival_slices`` cuts an
+export into spans of arrival time, to deliver it step by step.
 """
 
 from __future__ import annotations
@@ -76,25 +75,11 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_bytes: int =
     return spark.readStream.schema(MESSAGE_SCHEMA).option("maxBytesPerTrigger", max_bytes).parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
-def land_replay(messages: DataFrame, path: str, files: int) -> str:
-    """Write landed records as ``files`` Parquet files holding consecutive ranges of ``ingest_ts``.
-
-    Each range is written by its own append, so file modification times
-    follow arrival order and a file stream with ``maxFilesPerTrigger`` delivers
-    the ranges in that order.
-    """
-    ranged = _slices(messages, files)
-    for i in range(files):
-        part = ranged.filter(F.col("_slice") == i).drop("_slice")
-        part.coalesce(1).sortWithinPartitions("ingest_ts", "kafka_partition", "kafka_offset").write.mode("append").parquet(path)
-    return path
-
-
-def _slices(messages: DataFrame, files: int) -> DataFrame:
-    """Tag each record with the arrival-time range it falls in (equal-width ranges of ingest_ts)."""
+def arrival_slices(messages: DataFrame, n: int) -> DataFrame:
+    """``messages`` with ``slice``: which of ``n`` equally long spans of ``ingest_ts``, counted from 0, a record falls in."""
     bounds = messages.agg(F.min("ingest_ts").alias("lo"), F.max("ingest_ts").alias("hi"))
     lo = bounds.select(F.unix_micros("lo")).scalar()
     hi = bounds.select(F.unix_micros("hi")).scalar()
-    width = (hi - lo + F.lit(1)) / F.lit(files)
+    width = (hi - lo + F.lit(1)) / F.lit(n)
     slice_ = F.floor((F.unix_micros("ingest_ts") - lo) / width).cast("int")
-    return messages.select("kafka_partition", "kafka_offset", "key", "value", "ingest_ts", F.least(slice_, F.lit(files - 1)).alias("_slice"))
+    return messages.select("kafka_partition", "kafka_offset", "key", "value", "ingest_ts", F.least(slice_, F.lit(n - 1)).alias("slice"))

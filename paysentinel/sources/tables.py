@@ -45,15 +45,17 @@ def _as_instants(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.col(c).cast("timestamp").alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
+#: A table scanned in fewer splits than this holds about a gigabyte at most.
+SMALL_TABLE_SPLITS = 8
+
+
 def spread_for_decode(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy decoding at least one task per core.
+    """Deal a small export stored as a few row groups over the cores, as decoding is CPU-heavy.
 
-    A large topic export scans as many splits as it has row groups and this
-    is a no-op; a small export stored as one row group would otherwise be
-    decoded by a single task, so it is spread round-robin over the cores.
+    Larger tables are decoded where they are scanned; their payloads are never shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SMALL_TABLE_SPLITS):
         return df.repartition(cores)
     return df
 

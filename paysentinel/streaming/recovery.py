@@ -1,8 +1,8 @@
 """Recovery drill: stop the monitor at arbitrary points and resume it from its checkpoints.
 
-The landed topic is replayed as a sequence of files in arrival order.  The
-four monitor queries run over a growing prefix of those files, are stopped
-after each leg, and the last micro-batch of each query is made to look
+The landed topic is delivered in legs, in order of arrival.  The four monitor
+queries run to the end of each leg and stop, and the last micro-batch of each
+query is made to look
 interrupted mid-write (its commit marker is removed from the query's own
 checkpoint, created by this drill) so that the restart replays it.  The final
 outputs must equal one uninterrupted run: the file sink ignores the replayed
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentinel.sources.streams import land_replay, message_file_stream
+from paysentinel.sources.streams import arrival_slices, message_file_stream
 from paysentinel.streaming import monitor, results
 
 JOBS = ("archive", "dead_letters", "gateway_metrics", "dead_letter_metrics")
@@ -38,7 +38,7 @@ def _drop_last_commit(spark: SparkSession, checkpoint: str) -> None:
 
 
 def _leg(spark: SparkSession, landing: str, layout: monitor.MonitorLayout) -> None:
-    messages = message_file_stream(spark, landing, max_files_per_trigger=1)
+    messages = message_file_stream(spark, landing)
     routed = monitor.routed_stream(messages)
     starts = {
         "archive": lambda: monitor.start_archive(routed, layout, monitor.BACKFILL),
@@ -56,23 +56,14 @@ def _leg(spark: SparkSession, landing: str, layout: monitor.MonitorLayout) -> No
                 q.stop()
 
 
-def run_drill(spark: SparkSession, messages: DataFrame, layout: monitor.MonitorLayout, files: int = 8, legs: int = 3) -> DataFrame:
-    """Replay ``messages`` in ``legs`` stops and restarts; return output row counts."""
-    staged = f"{layout.root}/replay_all"
-    land_replay(messages, staged, files)
-    fs, staged_path = _fs(spark, staged)
-    parts = sorted(
-        (s.getPath() for s in fs.listStatus(staged_path) if s.getPath().getName().endswith(".parquet")),
-        key=lambda p: fs.getFileStatus(p).getModificationTime(),
-    )
+def run_drill(spark: SparkSession, messages: DataFrame, layout: monitor.MonitorLayout, legs: int = 4) -> DataFrame:
+    """Replay ``messages`` in ``legs`` steps with a stop and a restart between them; return output row counts."""
+    slices = arrival_slices(messages, legs)
     landing = f"{layout.root}/landing"
-    fs.mkdirs(_fs(spark, landing)[1])
-    per_leg = max(1, -(-len(parts) // legs))
-    for start in range(0, len(parts), per_leg):
-        for p in parts[start : start + per_leg]:
-            spark.read.parquet(p.toString()).write.mode("append").parquet(landing)
+    for leg in range(legs):
+        slices.filter(F.col("slice") == leg).drop("slice").write.mode("append").parquet(landing)
         _leg(spark, landing, layout)
-        if start + per_leg < len(parts):
+        if leg + 1 < legs:
             for job in JOBS:
                 _drop_last_commit(spark, layout.checkpoint(job))
     counts = [

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paysentinel.operators import reconcile, reports, sketches
 from paysentinel.plans import monitor_jobs
+from paysentinel.session import configure
 
 T0 = dt.datetime(2024, 1, 1, 0, 0)
 D = decimal.Decimal
@@ -167,3 +168,31 @@ def test_open_incident_after_the_last_payment_and_a_payment_in_the_far_future(sp
     )
     out = gateway_failover_shift(incidents, on_time)
     assert out.filter(F.col("incident_id") == 2).count() >= 1
+
+
+def test_join_of_a_hot_order_is_split_under_an_aggregate(spark):
+    configure(spark)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % 1000)
+        order_id = F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string")).alias("order_id")
+        paid = spark.range(0, 200_000, 1, 8).select(order_id, at.alias("event_timestamp"), F.lit("success").alias("status"))
+        made = spark.range(0, 200_000, 1, 8).select(
+            F.when(F.col("id") == 0, "hot").otherwise(F.col("id").cast("string")).alias("order_id"), F.lit("c").alias("customer_id"), F.timestamp_seconds(F.lit(1_700_000_000)).alias("event_timestamp")
+        )
+        latency = reconcile.order_payment_latency(made, paid)
+        assert latency.count() == 100_001
+        latency.collect()
+        assert "skew=true" in latency._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -26,14 +26,16 @@ def _auc(pairs):
 
 
 def test_outage_scores_rank_incident_windows_first(spark, sf001):
-    scores = learned.outage_detector(spark, sf001)
-    windows = metrics.gateway_metrics_5min(spark, sf001).select("window_start", "window_end", "gateway", "total_payments")
-    labelled = models.incident_labels(windows, read_incidents(spark, sf001))
+    folder = sf001
+    scores = learned.outage_detector(spark, folder)
+    known = F.col("gateway").isin("stripe", "paypal", "mercadopago")
+    windows = metrics.gateway_metrics_5min(spark, folder).filter(known).select("window_start", "window_end", "gateway", "total_payments", "failure_rate")
+    labelled = models.incident_labels(windows, read_incidents(spark, folder)).drop("failure_rate")
     rows = scores.join(labelled, ["window_start", "gateway"]).filter(F.col("total_payments") >= 20).collect()
     assert all(0.0 <= r.score <= 1.0 for r in rows)
     assert {r.label for r in rows} == {0.0, 1.0}
     assert _auc([(r.score, int(r.label)) for r in rows]) >= 0.9
-    assert scores.count() == windows.filter(F.col("gateway").isin("stripe", "paypal", "mercadopago")).count()
+    assert scores.count() == windows.count()
 
 
 def test_failure_model_beats_the_base_rate(spark, sf001):
@@ -41,7 +43,7 @@ def test_failure_model_beats_the_base_rate(spark, sf001):
     rows = payments.payments_deduplicated(spark, sf001).select(
         "kafka_partition", "kafka_offset", "event_timestamp", (F.col("status") == "failure").cast("int").alias("y")
     )
-    cutoff = learned.failure_model_cutoff(spark, sf001)
+    cutoff = learned.instant(metrics.REPORT_DAY, learned.HOLDOUT_HOUR)
     train = rows.filter(F.col("event_timestamp") < cutoff).collect()
     base = sum(r.y for r in train) / len(train)
     test = scored.join(rows, ["kafka_partition", "kafka_offset"]).collect()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paysentinel.operators.metrics import window_metrics
 from paysentinel.operators import routing
 from paysentinel.operators.decode import decode_payments
-from paysentinel.sources.streams import land_replay, message_file_stream
+from paysentinel.sources.streams import arrival_slices, message_file_stream
 from paysentinel.sources.tables import read_messages
 from paysentinel.streaming import monitor, orders, results, stateful
 from tests.rows import UTC, iso, messages, payment
@@ -109,7 +109,10 @@ def test_late_dead_letters_are_counted_after_current_invalid_batches(spark):
 
 def test_gateway_metrics_stream_over_many_micro_batches_equals_the_batch_metrics(spark, sf0001):
     root = tempfile.mkdtemp(prefix="gm-")
-    landing = land_replay(read_messages(spark, sf0001), f"{root}/in", 6)
+    landing = f"{root}/in"
+    slices = arrival_slices(read_messages(spark, sf0001), 6)
+    for i in range(6):
+        slices.filter(F.col("slice") == i).drop("slice").coalesce(1).write.mode("append").parquet(landing)
     layout = monitor.MonitorLayout(root)
     routed = monitor.routed_stream(message_file_stream(spark, landing, max_files_per_trigger=1))
     monitor.start_gateway_metrics(routed, layout, monitor.BACKFILL).awaitTermination()
