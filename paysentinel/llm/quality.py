@@ -16,6 +16,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A line found in more distinct texts of one host than this is boilerplate there.
 MAX_TEXTS_PER_HOST = 100
+#: A text with fewer words outside the lines common in its host has no content of its own.
+MIN_OWN_WORDS = 5
 #: A document is depleted when less than this percentage of its words stands in other lines.
 MIN_LEFT_PERCENT = 10
 
@@ -83,52 +85,60 @@ def failed_base(n_words="n_words", n_repeat_words="n_repeat_words") -> F.Column:
 
 
 def line_marks(text) -> F.Column:
-    """Of every line of a text, in order: the hash of its normalised form and its number of words; null for a blank line.
+    """Of every line of a text, in order: the hashes of its normalised form and of its first and last three words, and its number of words; null for a blank line.
 
     Lines are compared in lower case, with every number written as 0 and runs
     of white space as one space, so dates and page numbers do not hide boilerplate.
     """
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
     trimmed = F.transform(F.split(plain, "\n", -1), F.trim)
-    return F.transform(trimmed, lambda x: F.when(x != "", F.struct(F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("words"))))
-
+    return F.transform(
+        trimmed,
+        lambda x: F.when(
+            x != "",
+            F.struct(
+                F.xxhash64(x).alias("line"),
+                F.size(F.split(x, " ")).alias("words"),
+                F.hash(F.substring_index(x, " ", 3)).alias("head"),
+                F.hash(F.substring_index(x, " ", -3)).alias("tail"),
+            ),
+        ),
+    )
 
-def document_lines(docs: DataFrame, host: str) -> DataFrame:
-    """One row per document and line that is not blank: doc_id, host, copy, rest, line, words.
 
-    ``copy`` identifies the exact text and ``rest`` is the smallest line hash
-    of the document other than this line.  Unrelated documents differ in
-    ``rest``; versions of one document mostly agree in it.
-    """
+def marked_pages(docs: DataFrame, host: str) -> DataFrame:
+    """``docs`` with host, copy and marks added: ``copy`` identifies the exact text, ``marks`` are those of its lines that are not blank."""
     text = text_or_empty()
-    marked = docs.select(
-        "doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(text).alias("copy"), F.array_compact(line_marks(text)).alias("marks")
-    )
-    least = marked.withColumn("least", F.slice(F.sort_array(F.array_distinct("marks.line")), 1, 2))
-    first, second = F.get("least", F.lit(0)), F.get("least", F.lit(1))
-    return least.select("doc_id", "host", "copy", "least", F.inline("marks")).select(
-        "doc_id", "host", "copy", F.when(first != F.col("line"), first).otherwise(second).alias("rest"), "line", "words"
-    )
+    return docs.withColumns({"host": F.coalesce(F.col(host).cast("string"), F.lit("")), "copy": F.xxhash64(text), "marks": F.array_compact(line_marks(text))})
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS_PER_HOST) -> DataFrame:
-    """The lines of ``document_lines`` that are above their host's limit: doc_id, line, words.
+def host_boilerplate(pages: DataFrame, max_texts: int = MAX_TEXTS_PER_HOST) -> DataFrame:
+    """``host`` and ``boilerplate``, the hashes of the lines above the host's limit, for hosts that have any.
 
-    A line is above the limit when more than ``max_texts`` distinct texts of
-    the host have it and at least half as many unrelated ones, so that a page
-    kept in hundreds of versions does not count against itself.  Counting
-    goes through partial aggregates keyed by (host, line, text), so neither a host
+    A line is above the limit when more than ``max_texts`` distinct texts with
+    content of their own have it.  Own content is at least ``MIN_OWN_WORDS``
+    words in lines that are not common in the host, nor a common line with a
+    change in it.  So however many lines a template has, its pages count one
+    by one, while a page kept in hundreds of versions does not count against itself.
+    Counting goes through partial aggregates keyed by (host, line, text), so neither a host
     with a third of all documents nor one very common line gathers in a task.
     """
-    lines = staged(document_lines(docs, host), "host_lines")
-    texts = lines.groupBy("host", "line", "copy").agg(F.min("rest").alias("rest")).groupBy("host", "line", "rest").agg(F.count("*").alias("texts"))
-    frequent = (
-        texts.groupBy("host", "line")
-        .agg(F.sum("texts").alias("texts"), F.count("*").alias("unrelated"))
-        .filter((F.col("texts") > max_texts) & (2 * F.col("unrelated") >= F.col("texts")))
-        .select("host", "line")
-    )
-    return lines.join(frequent, ["host", "line"]).select("doc_id", "line", "words")
+    mark = ["host", "line", "head", "tail"]
+    texts = pages.select("host", "copy", F.inline("marks")).select(*mark, "copy").distinct().groupBy(*mark).agg(F.count("*").alias("texts"))
+    # Half the limit, so that versions which change different lines of a page still have all its lines in common.
+    common = texts.filter(2 * F.col("texts") > max_texts).groupBy("host").agg(*[F.collect_set(c).alias(f"{c}s") for c in mark[1:]])
+    own = F.expr("filter(marks, x -> not (array_contains(lines, x.line) or array_contains(heads, x.head) or array_contains(tails, x.tail)))")
+    own_words = F.aggregate(own, F.lit(0), lambda n, x: n + x["words"])
+    unrelated = pages.join(staged(common, "common_lines"), "host").filter(own_words >= MIN_OWN_WORDS).select("host", "copy", F.explode(F.array_intersect("marks.line", "lines")).alias("line"))
+    found = unrelated.distinct().groupBy("host", "line").agg(F.count("*").alias("texts")).filter(F.col("texts") > max_texts)
+    return staged(found.groupBy("host").agg(F.collect_set("line").alias("boilerplate")), "host_boilerplate")
+
+
+def boilerplate_lines(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS_PER_HOST) -> DataFrame:
+    """Every line of a document that is above its host's limit: doc_id, line, words."""
+    pages = staged(marked_pages(docs, host).select("doc_id", "host", "copy", "marks"), "host_pages")
+    found = F.expr("filter(marks, x -> array_contains(boilerplate, x.line))")
+    return pages.join(host_boilerplate(pages, max_texts), "host").select("doc_id", F.inline(found)).select("doc_id", "line", "words")
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS_PER_HOST) -> DataFrame:
@@ -140,13 +150,17 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_texts: int = MAX
     empty text fails as too short; documents without a host share one.
     """
     # A table, since a filter on the verdict would else be pushed into the measures and compute them for every word.
-    measures = staged(text_measures(docs.select("doc_id", F.col("text").cast("string").alias("text"))).drop("text"), "text_measures")
-    found = boilerplate_lines(docs, host, max_texts).groupBy("doc_id").agg(F.sum("words").alias("boilerplate_words"), F.collect_set("line").alias("boilerplate"))
+    texts = docs.select("doc_id", F.col(host).alias("host"), F.col("text").cast("string").alias("text"))
+    pages = staged(text_measures(marked_pages(texts, "host")).drop("text"), "text_measures")
+    found = F.expr("filter(marks, x -> array_contains(boilerplate, x.line))")
     return (
-        measures.withColumn("base_failed", failed_base())
-        .join(found, "doc_id", "left")
-        .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)).cast("long"))
+        pages.join(host_boilerplate(pages, max_texts), "host", "left")
+        .withColumn("marks", F.coalesce(found, F.array()))
+        .withColumn("base_failed", failed_base())
+        .withColumn("boilerplate_words", F.aggregate("marks", F.lit(0), lambda n, x: n + x["words"]).cast("long"))
+        .withColumn("boilerplate", F.when(F.size("marks") > 0, F.array_distinct("marks.line")))
         .withColumn("kept", ~F.col("base_failed") & (100 * (F.col("n_words") - F.col("boilerplate_words")) >= MIN_LEFT_PERCENT * F.col("n_words")))
+        .drop("host", "copy", "marks")
     )
 
 
