@@ -14,8 +14,10 @@ from paysentinel.llm.tables import read_documents, staged, text_or_empty
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line found in more distinct texts of one host than this is boilerplate there.
-MAX_TEXTS_PER_HOST = 100
+#: A line found in more than this percentage of a host's distinct texts is boilerplate there, whatever the size of the host.
+MAX_PERCENT_OF_HOST = 5
+#: In a small host, a line in up to this many distinct texts is not boilerplate yet.
+MAX_TEXTS_PER_HOST = 10
 #: A text with fewer words outside the lines common in its host has no content of its own.
 MIN_OWN_WORDS = 5
 #: A document is depleted when less than this percentage of its words stands in other lines.
@@ -115,7 +117,8 @@ def marked_pages(docs: DataFrame, host: str) -> DataFrame:
 def host_boilerplate(pages: DataFrame, max_texts: int = MAX_TEXTS_PER_HOST) -> DataFrame:
     """``host`` and ``boilerplate``, the hashes of the lines above the host's limit, for hosts that have any.
 
-    A line is above the limit when more than ``max_texts`` distinct texts with
+    The limit is ``MAX_PERCENT_OF_HOST`` of the host's distinct texts, or
+    ``max_texts`` where that is more.  A line is above it when more distinct texts with
     content of their own have it.  Own content is at least ``MIN_OWN_WORDS``
     words in lines that are not common in the host, nor a common line with a
     change in it.  So however many lines a template has, its pages count one
@@ -125,12 +128,15 @@ def host_boilerplate(pages: DataFrame, max_texts: int = MAX_TEXTS_PER_HOST) -> D
     """
     mark = ["host", "line", "head", "tail"]
     texts = pages.select("host", "copy", F.inline("marks")).select(*mark, "copy").distinct().groupBy(*mark).agg(F.count("*").alias("texts"))
+    limit = F.greatest(F.lit(max_texts), F.count("*") * MAX_PERCENT_OF_HOST / 100).alias("limit")
+    limits = staged(pages.select("host", "copy").distinct().groupBy("host").agg(limit), "host_limits")
     # Half the limit, so that versions which change different lines of a page still have all its lines in common.
-    common = texts.filter(2 * F.col("texts") > max_texts).groupBy("host").agg(*[F.collect_set(c).alias(f"{c}s") for c in mark[1:]])
+    frequent = texts.filter(2 * F.col("texts") > max_texts).join(limits, "host").filter(2 * F.col("texts") > F.col("limit"))
+    common = frequent.groupBy("host").agg(*[F.collect_set(c).alias(f"{c}s") for c in mark[1:]])
     own = F.expr("filter(marks, x -> not (array_contains(lines, x.line) or array_contains(heads, x.head) or array_contains(tails, x.tail)))")
     own_words = F.aggregate(own, F.lit(0), lambda n, x: n + x["words"])
     unrelated = pages.join(staged(common, "common_lines"), "host").filter(own_words >= MIN_OWN_WORDS).select("host", "copy", F.explode(F.array_intersect("marks.line", "lines")).alias("line"))
-    found = unrelated.distinct().groupBy("host", "line").agg(F.count("*").alias("texts")).filter(F.col("texts") > max_texts)
+    found = unrelated.distinct().groupBy("host", "line").agg(F.count("*").alias("texts")).join(limits, "host").filter(F.col("texts") > F.col("limit"))
     return staged(found.groupBy("host").agg(F.collect_set("line").alias("boilerplate")), "host_boilerplate")
 
 
