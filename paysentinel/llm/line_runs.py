@@ -5,7 +5,8 @@ names the first 1, 2, 4, ... lines of each suffix, combining the name at a
 position with the one where it ends; suffixes with equal names share that
 prefix.  After each round only names that occur more than once go on, so a line found
 nowhere else leaves the work at once.  The suffixes that share
-``min_lines`` lines form an interval; its first member is the original and the lines of all others are deleted.
+``min_lines`` lines, or fewer with ``min_words`` words, form an interval; its first
+member is the original and the lines of all others are deleted.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from paysentinel.llm.tables import read_documents, staged
 
 MIN_LINES = 3
-
+#: A run of fewer lines counts when it has this many words, so long paragraphs on a line or two are found.
+MIN_WORDS = 50
 
 #: Lines of a text that are not blank, with their numbers.
 _FILLED = "filter(transform(split(text, '\\n', -1), (x, i) -> struct(i as line, trim(x) as words)), x -> x.words rlike '[^ \\t\\x0B\\f\\r]')"
@@ -28,25 +30,40 @@ def _shared(suffixes: DataFrame) -> DataFrame:
     return staged(suffixes.join(names, "name"), "line_suffixes")
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def _longer(suffixes: DataFrame, lines: int) -> DataFrame:
+    """The suffixes named by ``lines`` more lines, where the name that many lines on is shared as well."""
+    in_document = Window.partitionBy("doc_id").orderBy("at")
+    then = F.lead(F.struct("at", "name", "upto"), lines).over(in_document)
+    ahead = suffixes.withColumn("then", then).filter(F.col("then.at") == F.col("at") + lines)
+    return ahead.select("doc_id", "at", F.xxhash64("name", "then.name").alias("name"), "before", "then.upto")
+
+
+def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id`` and ``repeated``: which of its filled lines, counted from 0, lie in a later copy of a run.
 
-    A run is at least ``min_lines`` consecutive lines, blank ones not counted,
-    equal but for spaces at their ends.  The copy with the smallest doc_id,
-    then the earliest, stays.  Overlapping copies add up, so runs go at
-    their full length.  Documents without repeated runs have no row.
+    A run is consecutive lines, blank ones not counted, equal but for spaces at
+    their ends: at least ``min_lines`` of them, or fewer with at least ``min_words`` words.
+    The copy with the smallest doc_id, then the earliest, stays.  Overlapping
+    copies add up, so runs go at their full length.  Documents without repeated runs have no row.
     """
-    names = docs.select("doc_id", F.posexplode(F.expr(f"transform({_FILLED}, x -> xxhash64(x.words))")).alias("at", "name"))
-    suffixes, size = _shared(staged(names, "line_ids")), 1
-    in_document = Window.partitionBy("doc_id").orderBy("at")
+    marks = F.expr(f"transform({_FILLED}, x -> struct(xxhash64(x.words) as name, regexp_count(x.words, '[^ \\\\t\\\\x0B\\\\f\\\\r]+') as words))")
+    lines = _shared(staged(docs.select("doc_id", F.posexplode(marks).alias("at", "mark")).select("doc_id", "at", "mark.*"), "line_ids"))
+    # Words before and up to the end of a suffix; only shared lines are counted, and a shared run has no others.
+    upto = F.sum("words").over(Window.partitionBy("doc_id").orderBy("at"))
+    suffixes, size, runs = lines.select("doc_id", "at", "name", (upto - F.col("words")).alias("before"), upto.alias("upto")), 1, []
+    wordy = F.col("upto") - F.col("before") >= min_words
     while size < min_lines:
         step = min(size, min_lines - size)
-        ahead = suffixes.select("doc_id", "at", "name", F.lead("name", step).over(in_document).alias("then"), F.lead("at", step).over(in_document).alias("then_at"))
-        suffixes = _shared(ahead.filter(F.col("then_at") == F.col("at") + step).select("doc_id", "at", F.xxhash64("name", "then").alias("name")))
+        runs.append(suffixes.filter(wordy).withColumn("size", F.lit(size)))
+        runs += [_shared(_longer(suffixes, k).filter(wordy)).withColumn("size", F.lit(size + k)) for k in range(1, step)]
+        suffixes = _shared(_longer(suffixes, step))
         size += step
-    first = suffixes.groupBy("name").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    later = suffixes.join(first, "name").filter(F.struct("doc_id", "at") != F.col("first"))
-    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + size - 1)))).alias("repeated"))
+    found = suffixes.withColumn("size", F.lit(size)).select("doc_id", "at", "name", "size")
+    for run in runs:
+        found = found.unionByName(run.select("doc_id", "at", "name", "size"))
+    first = found.groupBy("size", "name").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    later = found.join(first, ["size", "name"]).filter(F.struct("doc_id", "at") != F.col("first"))
+    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("size") - 1)))).alias("repeated"))
 
 
 def delete_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
