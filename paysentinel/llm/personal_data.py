@@ -9,6 +9,7 @@ to the characters of the source.
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from bisect import bisect_right
 from functools import cache
@@ -45,25 +46,29 @@ DIGIT_WORDS = {
 _DIGIT = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
 _AT = "at|arroba|arobase|ät"
 _DOT = "dot|punkt|point|punto"
-#: Last labels that make a bare "dot" one of a host name.
-_TOP = "com|org|net|edu|gov|info|io|co|eu|de|fr|es|uk|us"
-_BARE_DOT = rf"\s+(?:{_DOT})\s+(?=(?:[a-z0-9-]+\s+(?:{_DOT})\s+)*(?:{_TOP})\b)"
-#: What a disguise is written as, and what it stands for.  A bare "at" counts only before a name with a written-out dot.
+#: Last labels that make a bare "point" one of a host name; English has it in "at some point in", so not every word will do.
+_TOP = "com|org|net|edu|gov|info|io|co|eu|de|fr|es|uk|us|ch|lu|ca|mc|nl|mx"
+_BARE_DOT = rf"\s+(?:(?:dot|punkt|punto)\s+(?=[a-z0-9-])|(?:{_DOT})\s+(?=(?:[a-z0-9-]+\s+(?:{_DOT})\s+)*(?:{_TOP})\b))"
+#: A host name with plain dots, or with dots written as words; its last label has letters only, so "at 5 dot 30" is none.
+_HOST = r"[a-z0-9-]+(?:(?:\.|\s+(?:dot|punkt|punto)\s+)[a-z0-9-]+)*(?:\.|\s+(?:dot|punkt|punto)\s+)[a-z]{2,}(?!\w)"
+_POINT_HOST = rf"(?:[a-z0-9-]+\s+(?:{_DOT})\s+)+(?:{_TOP})\b"
+#: What a disguise is written as, and what it stands for.  A bare "at" counts only before a host name, plain or with a written-out dot.
 _DISGUISES = re.compile(
-    rf"""(?P<hidden>[­​-‍⁠﻿]+)
-    |(?P<at>\s*[\[({{<]\s*(?:{_AT}|@)\s*[\])}}>]\s*|&\#64;|&commat;|\s+(?:{_AT})\s+(?=[a-z0-9-]+(?:\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]|{_BARE_DOT})))
-    |(?P<dot>\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*|&\#46;|&period;|(?<=[a-z0-9]){_BARE_DOT})
-    |(?P<digits>(?<!\w)(?:plus[\s,-]+)?(?:(?:{_DIGIT}|[0-9]+)[\s,.-]+)+(?:{_DIGIT}|[0-9]+)(?!\w))""",
+    rf"""(?P<hidden>[\xad​-‍⁠﻿]+)
+    |(?P<at>\s*[\[({{<]\s*(?:{_AT}|@)\s*[\])}}>]\s*|&\#64;|&commat;|\s+(?:{_AT})\s+(?={_HOST}|{_POINT_HOST}|[a-z0-9-]+(?:\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]|&\#46;|&period;)))
+    |(?P<dot>\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*|&\#46;|&period;|(?<=[a-z0-9]){_BARE_DOT}|(?<=[0-9])\s+point\s+(?=[0-9]))
+    |(?P<digits>(?<!\w)(?:plus[\s,-]+)?(?:(?:{_DIGIT}|[0-9]+)[\s,.-]+)*(?:{_DIGIT}|[0-9]+)(?!\w))""",
     re.IGNORECASE | re.VERBOSE,
 )
 _BEYOND_LATIN = re.compile("[\u0250-\U0010ffff]")
 _HIDDEN = re.compile("[\xad\u200b-\u200d\u2060\ufeff]")
-_NO_POINTS = str.maketrans(",.-", "   ")
+_NO_POINTS = str.maketrans(dict.fromkeys(string.punctuation, " "))
 _SIGNS = [
     re.compile(rf"[\[({{<]\s*(?:{_AT}|{_DOT}|[@.])\s*[\])}}>]|&(?:#64|#46|commat|period);", re.IGNORECASE),
-    re.compile(rf"\s(?:{_DOT})\s+(?:[a-z0-9-]+\s+(?:{_DOT})\s+)*(?:{_TOP})\b", re.IGNORECASE),
+    re.compile(rf"\s(?:(?:{_DOT})\s+[a-z0-9-]|(?:{_AT})\s+{_HOST}|plus[\s,-]+[0-9])", re.IGNORECASE),
 ]
-_SPELLED = re.compile(rf"(?<!\w)(?:{_DIGIT})[\s,.-]+(?:{_DIGIT})[\s,.-]+(?:{_DIGIT})[\s,.-]", re.IGNORECASE)
+#: A digit word beside another one or a number.
+_SPELLED = re.compile(rf"(?<!\w)(?:(?:{_DIGIT})[\s,.-]+(?:[0-9]|(?:{_DIGIT})(?!\w))|[0-9]+[\s,.-]+(?:{_DIGIT})(?!\w))", re.IGNORECASE)
 
 
 @cache
@@ -105,15 +110,20 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _digits(text: str) -> str:
-    """A run of digit words and digits as one number; a spoken number of phone length gets the plus it lacks."""
+def _digits(text: str, before: str) -> str:
+    """A run of digit words and digits as one number; a spoken number of phone length gets the plus it lacks.
+
+    A run without digit words stays, and so does one that holds a plainly
+    written identifier, as in a sentence that goes on with "one" after it.
+    """
     plus, run = re.match(r"plus\b", text, re.IGNORECASE), re.sub(r"(?i)^plus", "", text)
     parts = re.split(r"[\s,.-]+", run.strip(" ,.-\t\n"))
     spelled = sum(not p[:1].isdigit() for p in parts)
-    digits = "".join(p if p[:1].isdigit() else DIGIT_WORDS.get(p.lower(), "") for p in parts)
-    if 2 * spelled < len(digits) or len(digits) < 9:
+    if not (spelled or plus) or plain_spans(before + text):
         return text
-    return ("+" if plus or not (len(digits) >= 13 and _luhn(digits)) else "") + digits
+    digits = "".join(p if p[:1].isdigit() else DIGIT_WORDS.get(p.lower(), "") for p in parts)
+    spoken = spelled >= 3 and len(digits) >= 9 and not (len(digits) >= 13 and _luhn(digits))
+    return ("+" if plus or spoken else "") + digits
 
 
 def may_be_disguised(text: str) -> bool:
@@ -145,7 +155,7 @@ def normalise(text: str) -> tuple[str, list[int], list[tuple[int, int, int]]]:
 
     for m in _DISGUISES.finditer(plain):
         new = {"hidden": "", "at": "@", "dot": "."}.get(m.lastgroup)
-        new = _digits(m.group()) if new is None else new
+        new = _digits(m.group(), plain[max(m.start() - 1, 0) : m.start()]) if new is None else new
         if new != m.group():
             add(plain[last : m.start()], last, m.start(), 1)
             add(new, *m.span(), 0)
