@@ -37,11 +37,15 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: list[str]) -> None:
         self.ids = np.asarray(ids, np.int64)
-        self.sets = [np.zeros(0, np.uint64)] * len(texts)
+        self.sets, short = [np.zeros(0, np.uint64)] * len(texts), {}
         for block in w.word_blocks(pa.array(texts, pa.large_string()), fold_case=True):
             values, text = w.shingles(block, SHINGLE)
-            for i in range(len(block.bounds) - 1):
+            for i, n in enumerate(np.diff(block.bounds)):
                 self.sets[block.first + i] = np.unique(values[text == i])
+                if 0 < n < SHINGLE:
+                    short.setdefault(int(n), []).append((self.sets[block.first + i][0], block.first + i))
+        #: Items shorter than a shingle, by their number of words: the hash of the whole item, sorted, and the item.
+        self.short = {n: np.sort(np.array(pairs, dtype=[("key", np.uint64), ("item", np.int64)])) for n, pairs in short.items()}
         sizes = np.array([len(s) for s in self.sets])
         #: Size partition of each item: items of 2**p up to 2**(p+1) - 1 shingles.
         self.partition = np.floor(np.log2(np.maximum(sizes, 1))).astype(int)
@@ -53,6 +57,7 @@ class ItemIndex:
 
     def search(self, block: w.Words) -> Iterator[tuple[int, int, int, int]]:
         """(text number, item, shared shingles, item's shingles) of every item contained in a text of the block."""
+        yield from self._search_short(block)
         values, text = w.shingles(block, SHINGLE)
         hits = np.flatnonzero(self.flags[values & _FLAG_BITS])
         hits = hits[np.isin(values[hits], self.keys)]
@@ -69,14 +74,27 @@ class ItemIndex:
                 if shared >= MIN_CONTAINMENT * len(self.sets[item]):
                     yield block.first + int(i), int(self.ids[item]), shared, len(self.sets[item])
 
+    def _search_short(self, block: w.Words) -> Iterator[tuple[int, int, int, int]]:
+        """The items shorter than a shingle, which a text contains when their words stand in it one after the other."""
+        for size, pairs in self.short.items():
+            start, text = w.windows(block, size)
+            values = w.sequence_hashes(block.hashes, start, start + size)
+            hits = np.flatnonzero(self.flags[values & _FLAG_BITS])
+            hits = hits[np.isin(values[hits], pairs["key"])]
+            found = np.unique(np.array(list(zip(text[hits], values[hits], strict=True)), dtype=[("text", np.int64), ("key", np.uint64)]))
+            low, high = (np.searchsorted(pairs["key"], found["key"], side) for side in ("left", "right"))
+            for i, a, b in zip(found["text"], low, high, strict=True):
+                for item in pairs["item"][a:b]:
+                    yield block.first + int(i), int(self.ids[item]), 1, 1
+
 
 def find_contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Items (item_id, text) of which at least 0.8 of the five-word shingles stand in a document.
 
     Returns doc_id, item_id, n_shared, n_shingles, containment, one row per
     pair.  Words are compared without regard to the case of A-Z.  An item of
-    fewer than five words is one shingle and is found only as a whole
-    document; null or empty texts and items match nothing, and an item that is
+    fewer than five words is one shingle, found wherever its words follow
+    each other, so a one-word item is in every document with that word; null or empty texts and items match nothing, and an item that is
     stored twice is reported once.  Items are searched in blocks of bounded
     size, each in one pass over the documents without any shuffle.
     """
