@@ -179,5 +179,6 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of every near-duplicate class, in the columns they came with."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of every near-duplicate class, in the columns they came with; one without a doc_id is kept, as no class can name it."""
+    kept = near_duplicates(docs).filter("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.filter("doc_id is null"))

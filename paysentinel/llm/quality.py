@@ -147,14 +147,8 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", max_texts: int = MA
     return pages.join(host_boilerplate(pages, max_texts), "host").select("doc_id", F.inline(found)).select("doc_id", "line", "words")
 
 
-def quality_verdicts(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS_PER_HOST) -> DataFrame:
-    """``doc_id``, the text measures, base_failed, boilerplate_words, boilerplate (line hashes) and kept, one row per document.
-
-    A document is kept unless it fails the base rules (too short, or mostly
-    repeated phrases) or is depleted: what is left without the host's
-    boilerplate lines is under ``MIN_LEFT_PERCENT`` of its words.  A null or
-    empty text fails as too short; documents without a host share one.
-    """
+def _verdicts(docs: DataFrame, host: str, max_texts: int) -> DataFrame:
+    """``quality_verdicts`` with host and copy, which tell rows apart whose doc_id is null or not unique."""
     # A table, since a filter on the verdict would else be pushed into the measures and compute them for every word.
     texts = docs.select("doc_id", F.col(host).alias("host"), F.col("text").cast("string").alias("text"))
     pages = staged(text_measures(marked_pages(texts, "host")).drop("text"), "text_measures")
@@ -166,10 +160,21 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_texts: int = MAX
         .withColumn("boilerplate_words", F.aggregate("marks", F.lit(0), lambda n, x: n + x["words"]).cast("long"))
         .withColumn("boilerplate", F.when(F.size("marks") > 0, F.array_distinct("marks.line")))
         .withColumn("kept", ~F.col("base_failed") & (100 * (F.col("n_words") - F.col("boilerplate_words")) >= MIN_LEFT_PERCENT * F.col("n_words")))
-        .drop("host", "copy", "marks")
+        .drop("marks")
     )
 
 
+def quality_verdicts(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS_PER_HOST) -> DataFrame:
+    """``doc_id``, the text measures, base_failed, boilerplate_words, boilerplate (line hashes) and kept, one row per document.
+
+    A document is kept unless it fails the base rules (too short, or mostly
+    repeated phrases) or is depleted: what is left without the host's
+    boilerplate lines is under ``MIN_LEFT_PERCENT`` of its words.  A null or
+    empty text fails as too short; documents without a host share one.
+    """
+    return _verdicts(docs, host, max_texts).drop("host", "copy")
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures and the verdict of every document, without the texts."""
     return quality_verdicts(read_documents(spark, folder)).drop("boilerplate")
@@ -177,7 +182,9 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their hosts' boilerplate lines, in the columns they came with."""
-    verdicts = quality_verdicts(docs).filter("kept").select("doc_id", F.col("boilerplate").alias("_boilerplate"))
-    marked = docs.join(verdicts, "doc_id").withColumn("_marks", F.when(F.col("_boilerplate").isNotNull(), line_marks(F.col("text"))))
+    key = ["_id", "_host", "_copy"]
+    verdicts = _verdicts(docs, "source", MAX_TEXTS_PER_HOST).filter("kept").select(*[F.col(k).alias(f"_{k}") for k in ("host", "copy", "boilerplate")], F.col("doc_id").alias("_id")).dropDuplicates(key)
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.coalesce(docs["source"].cast("string"), F.lit("")) == F.col("_host")) & (F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit(""))) == F.col("_copy"))
+    marked = docs.join(verdicts, same).withColumn("_marks", F.when(F.col("_boilerplate").isNotNull(), line_marks(F.col("text"))))
     left = F.expr("array_join(filter(split(text, '\\n', -1), (x, i) -> not coalesce(array_contains(_boilerplate, _marks[i].line), false)), '\\n')")
     return marked.withColumn("text", F.when(F.col("_boilerplate").isNull(), F.col("text")).otherwise(left)).select(*docs.columns)
