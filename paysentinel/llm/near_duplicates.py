@@ -23,8 +23,8 @@ BANDS, ROWS = 25, 5
 PIVOTS = 3
 #: Members of a bucket that one task compares with each other or with as many others.
 BLOCK = 512
-#: A pair is verified when its signatures agree in this much less than the similarity asked for; about four standard errors of 125 coordinates.
-MARGIN = 0.13
+#: A pair is verified when its signatures agree in this much less than the similarity asked for; chance hides fewer links than the bands do, at 0.8 about 1 in 4 million.
+MARGIN = 0.2
 
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
