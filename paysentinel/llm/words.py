@@ -148,3 +148,16 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     start = np.concatenate([start, words.bounds[short]])
     end = np.concatenate([start[: len(text)] + size, words.bounds[short + 1]])
     return sequence_hashes(words.hashes, start, end), np.concatenate([text, short])
+
+
+def joined_words(words: Words, kept: np.ndarray) -> pa.Array:
+    """The words marked in ``kept`` of every text, joined by single spaces."""
+    chosen = np.flatnonzero(kept)
+    text = words.text_of_word()[chosen]
+    spaced = np.concatenate([[False], text[1:] == text[:-1]])[: len(chosen)]
+    starts, lengths = words.starts[chosen] - spaced, words.ends[chosen] - words.starts[chosen] + spaced
+    data = words.data[ragged(starts, lengths)]
+    data[(np.cumsum(lengths) - lengths)[spaced]] = 32
+    per_text = np.bincount(text, lengths, len(words.bounds) - 1).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(per_text)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(per_text), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
