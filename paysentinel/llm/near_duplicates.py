@@ -2,14 +2,14 @@
 
 Documents with the same shingle set are one node from the start.  Nodes that agree in a
 band of their signatures meet in a bucket.  A bucket is never expanded into all its
-pairs: its members are first compared with a few pivots, which joins most groups,
-and only members that are still apart are compared further, by signature first.
+pairs: its members are first compared with a few pivots, which joins most groups.
+Where members are still apart, blocks of them are compared inside a task on their full
+shingle sets, and only as many links come out as it takes to connect what belongs together.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,10 @@ from paysentinel.llm.tables import read_documents, staged
 #: Bands of rows: a pair of similarity s shares no band with probability (1 - s**5) ** 25, which is 4e-7 at 0.85 and 5e-5 at 0.8.
 BANDS, ROWS = 25, 5
 PIVOTS = 3
-#: Members of a bucket that one task compares with each other or with as many others.
-BLOCK = 512
-#: A pair is verified when its signatures agree in this much less than the similarity asked for; chance hides fewer links than the bands do, at 0.8 about 1 in 4 million.
-MARGIN = 0.2
+#: Members of a bucket, and shingles in their sets, that one task compares with each other or with as many others.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 20
+#: Cells of the document-by-shingle table that are filled at once.
+CELLS = 1 << 22
 
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,13 +48,13 @@ def signatures(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _features(size: int):
-    """Per document: shingle count, two fingerprints of the set, band keys and one byte of each signature coordinate."""
+    """Per document: shingle count, two fingerprints of the set and band keys."""
 
     def run(batches):
         for batch in batches:
             n = len(batch)
             count, one, two = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
-            bands, brief = np.zeros((n, BANDS), np.uint64), np.zeros((n, BANDS * ROWS), np.uint8)
+            bands = np.zeros((n, BANDS), np.uint64)
             for block in w.word_blocks(batch.column(1), fold_case=True):
                 values, text = w.shingles(block, size)
                 if not len(values):
@@ -73,7 +73,6 @@ def _features(size: int):
                     for row in signature[band * ROWS : (band + 1) * ROWS]:
                         key = w.mix(key + row)
                     bands[doc, band] = key
-                brief[doc] = (signature & np.uint64(255)).astype(np.uint8).T
             has = count > 0
             yield pa.RecordBatch.from_arrays(
                 [
@@ -82,9 +81,8 @@ def _features(size: int):
                     pa.array(one.view(np.int64)),
                     pa.array(two.view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(has * BANDS)]).astype(np.int32)), pa.array(bands[has].view(np.int64).ravel())),
-                    pa.array([b.tobytes() for b in brief], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "one", "two", "bands", "brief"],
+                names=["doc_id", "n_shingles", "one", "two", "bands"],
             )
 
     return run
@@ -112,24 +110,80 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _compare_blocks(threshold: float):
-    """Pairs of different components in one block of a bucket, or across two, whose signatures agree enough."""
-
-    def run(rows):
-        first, second = rows[rows["side"] == 0], rows[rows["side"] == 1]
-        left = np.frombuffer(b"".join(first["brief"]), np.uint8).reshape(len(first), -1)
-        right = np.frombuffer(b"".join(second["brief"]), np.uint8).reshape(len(second), -1)
-        found = []
-        for i in range(len(first)):
-            apart = np.flatnonzero(second["component"].to_numpy() != first["component"].iat[i])
-            near = apart[(right[apart] == left[i]).mean(1) >= threshold]
-            found.append((np.full(len(near), first["node"].iat[i]), second["node"].to_numpy()[near]))
-        a, b = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+def _shared_shingles(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``left`` shares with each one of ``right``."""
+    values = sets.flatten().to_numpy()
+    row = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+    _, shingle, times = np.unique(values, return_inverse=True, return_counts=True)
+    common = times > 1
+    row, shingle = row[common[shingle]], (np.cumsum(common) - 1)[shingle[common[shingle]]]
+    order = np.argsort(shingle, kind="stable")
+    row, shingle = row[order], shingle[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    width = max(1, CELLS // len(sets))
+    for first in range(0, int(common.sum()), width):
+        part = slice(*np.searchsorted(shingle, [first, first + width]))
+        has = np.zeros((len(sets), width), np.float32)
+        has[row[part], shingle[part] - first] = 1
+        shared += has[left] @ has[right].T
+    return shared.astype(np.int64)
+
+
+def _connecting(a: np.ndarray, b: np.ndarray) -> list[int]:
+    """Places of the pairs (a, b) that are enough to connect all that the pairs connect."""
+    parent, chosen = {}, []
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    for k, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
+        x, y = root(x), root(y)
+        if x != y:
+            parent[x] = y
+            chosen.append(k)
+    return chosen
+
+
+def _compare_blocks(percent: int):
+    """Links between different components in one block of a bucket, or across two: enough to connect all of them."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        node, component, own = (rows[c].to_numpy() for c in ("node", "component", "own"))
+        left, right = (np.flatnonzero(own == rows[side][0].as_py()) for side in ("i", "j"))
+        sets = rows["shingles"].combine_chunks()
+        size = sets.value_lengths().to_numpy().astype(np.int64)
+        shared = _shared_shingles(sets, left, right)
+        near = (100 * shared >= percent * (size[left][:, None] + size[right] - shared)) & (component[left][:, None] != component[right])
+        a, b = np.nonzero(near)
+        a, b = left[a], right[b]
+        links = _connecting(component[a], component[b])
+        a, b = node[a[links]], node[b[links]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     return run
 
 
+def _dealt_in_blocks(placed: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, once for each comparison (bucket, i, j) of blocks ``i`` and ``j`` they take part in.
+
+    The members of a bucket's largest component need no comparison with each other, so they only
+    meet blocks of the other members.  A bucket with the same members as another one is left out.
+    """
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("size") / BLOCK_SHINGLES)).cast("int")
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    parts = parts.select("bucket", "members", F.struct("n", "component", "size").alias("part"))
+    open_ = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max("part").alias("main"), F.sum("part.n").alias("all"), F.sum("part.size").alias("all_size"), F.bit_xor("members").alias("members"))
+    others = open_.filter("parts > 1").dropDuplicates(["all", "members"]).select("bucket", "main", (F.col("all") - F.col("main.n")).alias("n"), (F.col("all_size") - F.col("main.size")).alias("size"))
+    counted = others.select("bucket", F.col("main.component").alias("main"), blocks.alias("others"), "main.n", "main.size").select("bucket", "main", "others", blocks.alias("mains"))
+    in_main = F.col("component") == F.col("main")
+    own = F.when(in_main, F.col("others") + F.pmod(F.xxhash64("node"), "mains")).otherwise(F.pmod(F.xxhash64("node"), "others")).cast("int")
+    met = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains"))
+    dealt = placed.join(counted, "bucket").select("bucket", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+    return dealt.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component", "own")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -140,11 +194,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     shingle; null, empty and blank texts are linked with nothing and kept.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    features = staged(texts.mapInArrow(_features(shingle), "doc_id long, n_shingles long, one long, two long, bands array<long>, brief binary"), "signatures")
+    features = staged(texts.mapInArrow(_features(shingle), "doc_id long, n_shingles long, one long, two long, bands array<long>"), "signatures")
     key = ["n_shingles", "one", "two"]
     classes = staged(features.filter("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("node")), "equal_sets")
 
-    members = features.join(classes.select(F.col("node").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
+    members = features.join(classes.select(F.col("node").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("node"), "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n"), *[F.min(F.struct(F.xxhash64("node", F.lit(k)), "node"))["node"].alias(f"p{k}") for k in range(PIVOTS)]).filter("n > 1")
     buckets = staged(members.join(shared, "bucket"), "buckets")
     nodes = buckets.select("node").distinct()
@@ -155,16 +209,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     links = staged(_confirm(pairs, sets, percent), "links")
     component = connected_components(links)
 
-    placed = buckets.select("bucket", "node", "n").join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("bucket")
-    open_ = placed.join(apart, "bucket").join(features.select(F.col("doc_id").alias("node"), "brief"), "node")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = open_.withColumns({"blocks": blocks, "own": own}).select(
-        "bucket", "node", "component", "brief", F.explode(F.expr("flatten(transform(sequence(0, blocks - 1), k -> if(k = own, array(struct(own as i, own as j, 0 as side), struct(own as i, own as j, 1 as side)), array(struct(least(k, own) as i, greatest(k, own) as j, int(own > k) as side)))))")).alias("at")
-    ).select("bucket", "node", "component", "brief", "at.*")
-    more = dealt.groupBy("bucket", "i", "j").applyInPandas(_compare_blocks(percent / 100 - MARGIN), "a long, b long").distinct().join(pairs, ["a", "b"], "left_anti")
-    found = staged(_confirm(more, sets, percent), "links")
+    placed = staged(buckets.select("bucket", "node", "n_shingles").join(component, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
+    compared = _dealt_in_blocks(placed).join(sets, "node").groupBy("bucket", "i", "j").applyInArrow(_compare_blocks(percent), "a long, b long")
+    found = staged(compared.distinct(), "links")
     component = connected_components(links.unionByName(found))
 
     named = classes.join(component, "node", "left").select(*key, F.coalesce("component", "node").alias("component_id"))
