@@ -18,8 +18,6 @@ MAX_REPEATED_PERCENT = 50
 MAX_PERCENT_OF_HOST = 5
 #: In a small host, a line in up to this many distinct texts is not boilerplate yet.
 MAX_TEXTS_PER_HOST = 10
-#: A text with fewer words outside the lines common in its host has no content of its own.
-MIN_OWN_WORDS = 5
 #: A document is depleted when less than this percentage of its words stands in other lines.
 MIN_LEFT_PERCENT = 10
 
@@ -87,7 +85,7 @@ def failed_base(n_words="n_words", n_repeat_words="n_repeat_words") -> F.Column:
 
 
 def line_marks(text) -> F.Column:
-    """Of every line of a text, in order: the hashes of its normalised form and of its first and last three words, and its number of words; null for a blank line.
+    """Of every line of a text, in order: the hash of its normalised form and its number of words; null for a blank line.
 
     Lines are compared in lower case, with every number written as 0 and runs
     of white space as one space, so dates and page numbers do not hide boilerplate.
@@ -98,12 +96,7 @@ def line_marks(text) -> F.Column:
         trimmed,
         lambda x: F.when(
             x != "",
-            F.struct(
-                F.xxhash64(x).alias("line"),
-                F.size(F.split(x, " ")).alias("words"),
-                F.hash(F.substring_index(x, " ", 3)).alias("head"),
-                F.hash(F.substring_index(x, " ", -3)).alias("tail"),
-            ),
+            F.struct(F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("words")),
         ),
     )
 
@@ -117,26 +110,16 @@ def marked_pages(docs: DataFrame, host: str) -> DataFrame:
 def host_boilerplate(pages: DataFrame, max_texts: int = MAX_TEXTS_PER_HOST) -> DataFrame:
     """``host`` and ``boilerplate``, the hashes of the lines above the host's limit, for hosts that have any.
 
-    The limit is ``MAX_PERCENT_OF_HOST`` of the host's distinct texts, or
-    ``max_texts`` where that is more.  A line is above it when more distinct texts with
-    content of their own have it.  Own content is at least ``MIN_OWN_WORDS``
-    words in lines that are not common in the host, nor a common line with a
-    change in it.  So however many lines a template has, its pages count one
-    by one, while a page kept in hundreds of versions does not count against itself.
+    A line is above the limit when more than ``MAX_PERCENT_OF_HOST`` of the host's distinct texts have it, and more than ``max_texts``.
+    Exact copies of a text count once.  Versions of one page that differ anywhere are
+    different texts, so a page kept in that many versions is boilerplate of its host just as a template is.
     Counting goes through partial aggregates keyed by (host, line, text), so neither a host
     with a third of all documents nor one very common line gathers in a task.
     """
-    mark = ["host", "line", "head", "tail"]
-    texts = pages.select("host", "copy", F.inline("marks")).select(*mark, "copy").distinct().groupBy(*mark).agg(F.count("*").alias("texts"))
-    limit = F.greatest(F.lit(max_texts), F.count("*") * MAX_PERCENT_OF_HOST / 100).alias("limit")
-    limits = staged(pages.select("host", "copy").distinct().groupBy("host").agg(limit), "host_limits")
-    # Half the limit, so that versions which change different lines of a page still have all its lines in common.
-    frequent = texts.filter(2 * F.col("texts") > max_texts).join(limits, "host").filter(2 * F.col("texts") > F.col("limit"))
-    common = frequent.groupBy("host").agg(*[F.collect_set(c).alias(f"{c}s") for c in mark[1:]])
-    own = F.expr("filter(marks, x -> not (array_contains(lines, x.line) or array_contains(heads, x.head) or array_contains(tails, x.tail)))")
-    own_words = F.aggregate(own, F.lit(0), lambda n, x: n + x["words"])
-    unrelated = pages.join(staged(common, "common_lines"), "host").filter(own_words >= MIN_OWN_WORDS).select("host", "copy", F.explode(F.array_intersect("marks.line", "lines")).alias("line"))
-    found = unrelated.distinct().groupBy("host", "line").agg(F.count("*").alias("texts")).join(limits, "host").filter(F.col("texts") > F.col("limit"))
+    lines = pages.select("host", "copy", F.explode("marks.line").alias("line")).distinct().groupBy("host", "line").agg(F.count("*").alias("texts")).filter(F.col("texts") > max_texts)
+    sizes = pages.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("all"))
+    found = lines.join(sizes, "host").filter(100 * F.col("texts") > MAX_PERCENT_OF_HOST * F.col("all"))
+    # At most 100 / MAX_PERCENT_OF_HOST times the lines of an average text are that frequent.
     return staged(found.groupBy("host").agg(F.collect_set("line").alias("boilerplate")), "host_boilerplate")
 
 
