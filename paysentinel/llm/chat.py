@@ -8,31 +8,26 @@ from pyspark.sql import functions as F
 from paysentinel.sources.tables import read_table
 
 START, END = "<|im_start|>", "<|im_end|>"
-#: Turns rendered together; a longer conversation continues in further parts.
-PART_TURNS = 64
 
 
-def rotate_perspectives(turns: DataFrame, system: str = "system", part_turns: int = PART_TURNS) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, system: str = "system") -> DataFrame:
     """Render conversations (conv_id, turn, role, text) from each participant's side.
 
-    Returns conv_id, perspective, part, text, loss_spans, n_messages.  For
+    Returns conv_id, perspective, text, loss_spans, n_messages.  For
     every speaker other than ``system``, that speaker's messages are headed
     ``assistant`` and all others ``user name=<speaker>``; system messages stay
     as they are.  ``loss_spans`` holds the (start, end) code points of the
     assistant's words and end markers, the part of ``text`` to train on.
 
-    A conversation comes in parts of ``part_turns`` turn numbers, to be joined
-    in order, so that one that never ends is no single row.  A message stored
-    more than once with all columns equal counts once; others of equal turn go
-    by speaker, then text.  A null turn stands in a last part of its own
-    (null), a null speaker is named unknown and gets no perspective, a null
+    A conversation is one row for each of its speakers, however long it is.
+    Messages go by turn, nulls first.  One stored more than once with all columns equal counts once; others of
+    equal turn go by speaker, then text.  A null speaker is named unknown and gets no perspective, a null
     text is empty, and markers inside a text are broken up so that no text
     can forge a turn.  A conversation without participants gives no row.
     """
     safe = F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("<|im_"), F.lit("<| im_"))
     messages = turns.select(
         "conv_id",
-        F.floor(F.col("turn") / part_turns).cast("long").alias("part"),
         F.struct(F.col("turn"), F.regexp_replace(F.col("role").cast("string"), r"\s+", "_").alias("role"), safe.alias("text")).alias("m"),
     ).distinct()
     speakers = (
@@ -40,7 +35,7 @@ def rotate_perspectives(turns: DataFrame, system: str = "system", part_turns: in
         .select("conv_id", F.col("m.role").alias("perspective"))
         .distinct()
     )
-    parts = messages.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("m")).alias("messages"))
+    whole = messages.groupBy("conv_id").agg(F.array_sort(F.collect_list("m")).alias("messages"))
     head = (
         f"case when m.role = '{system}' then '{system}' when m.role = perspective then 'assistant' "
         "else concat('user name=', coalesce(m.role, 'unknown')) end"
@@ -52,12 +47,11 @@ def rotate_perspectives(turns: DataFrame, system: str = "system", part_turns: in
         "'start', s.at + length(x.head), 'end', s.at + length(x.head) + length(x.body) - 1))), s.spans)), s -> s.spans)"
     )
     return (
-        parts.join(speakers, parts.conv_id.eqNullSafe(speakers.conv_id))
-        .select(parts.conv_id, "perspective", "part", F.size("messages").alias("n_messages"), F.expr(sides).alias("sides"))
+        whole.join(speakers, whole.conv_id.eqNullSafe(speakers.conv_id))
+        .select(whole.conv_id, "perspective", F.size("messages").alias("n_messages"), F.expr(sides).alias("sides"))
         .select(
             "conv_id",
             "perspective",
-            "part",
             F.expr("array_join(transform(sides, x -> concat(x.head, x.body)), '')").alias("text"),
             F.expr(spans).alias("loss_spans"),
             "n_messages",

@@ -52,11 +52,13 @@ _BARE_DOT = rf"\s+(?:(?:dot|punkt|punto)\s+(?=[a-z0-9-])|(?:{_DOT})\s+(?=(?:[a-z
 #: A host name with plain dots, or with dots written as words; its last label has letters only, so "at 5 dot 30" is none.
 _HOST = r"[a-z0-9-]+(?:(?:\.|\s+(?:dot|punkt|punto)\s+)[a-z0-9-]+)*(?:\.|\s+(?:dot|punkt|punto)\s+)[a-z]{2,}(?!\w)"
 _POINT_HOST = rf"(?:[a-z0-9-]+\s+(?:{_DOT})\s+)+(?:{_TOP})\b"
+#: Spaces before a bracket, looked at from the first one only, so that a long run of them is read once.
+_SPACES = r"(?:(?<!\s)\s+)?"
 #: What a disguise is written as, and what it stands for.  A bare "at" counts only before a host name, plain or with a written-out dot.
 _DISGUISES = re.compile(
     rf"""(?P<hidden>[\xad​-‍⁠﻿]+)
-    |(?P<at>\s*[\[({{<]\s*(?:{_AT}|@)\s*[\])}}>]\s*|&\#64;|&commat;|\s+(?:{_AT})\s+(?={_HOST}|{_POINT_HOST}|[a-z0-9-]+(?:\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]|&\#46;|&period;)))
-    |(?P<dot>\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*|&\#46;|&period;|(?<=[a-z0-9]){_BARE_DOT}|(?<=[0-9])\s+point\s+(?=[0-9]))
+    |(?P<at>{_SPACES}[\[({{<]\s*(?:{_AT}|@)\s*[\])}}>]\s*|&\#64;|&commat;|(?<!\s)\s+(?:{_AT})\s+(?={_HOST}|{_POINT_HOST}|[a-z0-9-]+(?:\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]|&\#46;|&period;)))
+    |(?P<dot>{_SPACES}[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*|&\#46;|&period;|(?<=[a-z0-9]){_BARE_DOT}|(?<=[0-9])\s+point\s+(?=[0-9]))
     |(?P<digits>(?<!\w)(?:plus[\s,-]+)?(?:(?:{_DIGIT}|[0-9]+)[\s,.-]+)*(?:{_DIGIT}|[0-9]+)(?!\w))""",
     re.IGNORECASE | re.VERBOSE,
 )
@@ -183,8 +185,13 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
 def personal_spans(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """Plainly written spans, and the disguised ones that none of them covers; a null text has none."""
     base = plain_spans(text or "")
-    more = [s for s in disguised_spans(text or "") if not any(s[0] == b[0] and b[1] <= s[1] and s[2] <= b[2] for b in base)]
-    return base, more
+    plain = {kind: [(start, end) for k, start, end in base if k == kind] for kind in KINDS}
+
+    def covered(kind: str, start: int, end: int) -> bool:
+        before = bisect_right(plain[kind], start, key=lambda span: span[0])  # spans of a kind never overlap
+        return before > 0 and end <= plain[kind][before - 1][1]
+
+    return base, [s for s in disguised_spans(text or "") if not covered(*s)]
 
 
 SPAN = "struct<kind:string,start:int,end:int>"

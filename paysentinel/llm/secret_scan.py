@@ -23,29 +23,59 @@ WINDOW = 20
 MIN_ENTROPY = {"hex": 2.9, "single": 3.5, "mixed": 3.7}
 #: Candidates that look random but are none: identifiers, paths, documented examples and placeholders.
 ALLOWED = (
+    # Names of pages and files: words and short numbers with separators between them.
+    r"(?i)^[-_/=]*([a-z]+[0-9]{0,2}|[0-9]{1,8})([-_/=]+([a-z]+[0-9]{0,2}|[0-9]{1,8}))+[-_/=]*$|"
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|sample|placeholder|changeme|dummy|"
-    r"(.)\1{5}|^[a-z]+([-_/][a-z]+)+$|^sha(1|256|384|512)-|0123456789|abcdefghij"
+    r"(.)\1{5}|^sha(1|256|384|512)-|0123456789|abcdefghij"
 )
 
 
 KINDS = ["assign", "access", "hex", "entropy"]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Numbers summed up together (see ``running_totals``).
+CHUNK = 256
 NO_SPANS = "cast(array() as array<struct<kind:string,start:int,end:int,value:string>>)"
 
 
+def running_totals(numbers: F.Column) -> F.Column:
+    """The sum of the numbers up to each place.
+
+    Appending to an array copies it, so sums are taken within chunks first and the
+    sums of the chunks before are added: long arrays don't cost their length squared.
+    """
+    chunks = F.transform(F.sequence(F.lit(0), F.floor(F.size(numbers) / CHUNK).cast("int")), lambda c: F.slice(numbers, c * CHUNK + 1, F.lit(CHUNK)))
+    none = F.expr("cast(array() as array<int>)")
+
+    def append(sums, n):
+        return F.concat(sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)) + n))
+
+    def joined(inner):
+        before = F.aggregate(inner, F.array(F.lit(0)), lambda sums, chunk: append(sums, F.coalesce(F.try_element_at(chunk, F.lit(-1)), F.lit(0))))
+        return F.flatten(F.zip_with(inner, F.slice(before, F.lit(1), F.size(inner)), lambda chunk, start: F.transform(chunk, lambda n: n + start)))
+
+    return _bound(F.transform(chunks, lambda chunk: F.aggregate(chunk, none, append)), joined)
+
+
+def _bound(value: F.Column, use) -> F.Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def match_spans(text: F.Column, pattern: str, kind: str, valid=None) -> F.Column:
     """Spans of the leftmost non-overlapping matches of ``pattern``: kind, start, end (code points, end exclusive), value."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    pairs = F.zip_with(found, pieces, lambda value, piece: F.struct(value.alias("value"), piece.alias("piece")))
-
-    def step(spans, pair):
-        start = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(0)) + F.length(pair["piece"])
-        end = start + F.length(pair["value"])
-        return F.concat(spans, F.array(F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"))))
-
-    spans = F.aggregate(pairs, F.expr(NO_SPANS), step)
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.filter(spans, valid) if valid else spans).otherwise(F.expr(NO_SPANS))
+    pieces = F.split(text, pattern, -1)
+
+    def spans(x):
+        ends = running_totals(F.zip_with(x["found"], F.slice(x["pieces"], F.lit(1), F.size(x["found"])), lambda value, piece: F.length(value) + F.length(piece)))
+        return F.zip_with(
+            x["found"],
+            ends,
+            lambda value, end: F.struct(F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")),
+        )
+
+    all_spans = _bound(F.struct(found.alias("found"), pieces.alias("pieces")), spans)
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.filter(all_spans, valid) if valid else all_spans).otherwise(F.expr(NO_SPANS))
 
 
 def greatest_window_entropy(value: str, size: int = WINDOW) -> str:
