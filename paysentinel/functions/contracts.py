@@ -5,6 +5,7 @@ the members a record needs to be usable.  Kinds:
 
 * ``text``      a JSON string, kept exactly (case, spaces, Unicode);
 * ``money``     a JSON number, rounded half up to 2 decimals, as decimal(18,2);
+* ``money_or_text`` as ``money``, or a JSON string that is a JSON number as a whole;
 * ``integer``   a JSON integer that fits a 32-bit int;
 * ``timestamp`` ISO-8601 text read as its UTC instant.
 
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 KIND_TYPES = {
     "text": T.StringType(),
     "money": T.DecimalType(18, 2),
+    "money_or_text": T.DecimalType(18, 2),
     "integer": T.IntegerType(),
     "timestamp": T.TimestampType(),
 }

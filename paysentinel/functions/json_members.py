@@ -18,6 +18,7 @@ from paysentinel.functions.timeparse import parse_iso_timestamp
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 FLOAT_TYPES = ("DOUBLE", "FLOAT")
+JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 #: JSON as the standard has it: names and texts stand in double quotes.
@@ -33,10 +34,14 @@ def _only_value(text: Column, schema: T.DataType, take) -> Column:
 
     The parser stops after the first value.  As the first of two array members,
     with ``{}`` behind it, text after the value is a syntax error or changes
-    the number of members.  The array is bound to a lambda so that it is parsed once.
+    the number of members.  Text with a bracket could close that array itself; it
+    must also be the only member of an array inside an array, which no text fits that closes the first.
+    The array is bound to a lambda so that it is parsed once.
     """
     array = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, STRICT)
-    return F.get(F.transform(F.array(array), take), F.lit(0))
+    inner = F.from_json(F.concat(F.lit("[["), text, F.lit("]]")), "array<array<struct<event_id:string>>>", STRICT)
+    alone = ~F.contains(text, F.lit("]")) | F.coalesce(F.size(F.get(inner, F.lit(0))) == 1, F.lit(False))
+    return F.get(F.transform(F.array(F.when(alone, array)), take), F.lit(0))
 
 
 def parse_payload(text: Column, contract: RecordContract) -> Column:
@@ -70,6 +75,12 @@ def read_money(member: Column) -> Column:
     return F.when(numeric, F.try_variant_get(member, "$", "decimal(18,2)"))
 
 
+def read_money_or_text(member: Column) -> Column:
+    """As ``read_money``, and also a JSON number sent as a string, without any other text or white space."""
+    text = read_text(member)
+    return F.coalesce(read_money(member), F.when(text.rlike(JSON_NUMBER), text.try_cast("decimal(18,2)")))
+
+
 def read_integer(member: Column) -> Column:
     return F.when(json_type(member).isin(*INTEGER_TYPES), F.try_variant_get(member, "$", "int"))
 
@@ -81,6 +92,7 @@ def read_timestamp(member: Column) -> Column:
 READERS = {
     "text": read_text,
     "money": read_money,
+    "money_or_text": read_money_or_text,
     "integer": read_integer,
     "timestamp": read_timestamp,
 }

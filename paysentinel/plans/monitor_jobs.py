@@ -12,6 +12,7 @@ from paysentinel.plans.payments import routed
 from paysentinel.plans.serving import dead_letter_log, gateway_log
 from paysentinel.functions.contracts import ON_TIME
 from paysentinel.session import configure, materialize, new_job_dir
+from paysentinel.sources.generations import path_exists
 from paysentinel.sources.tables import read_messages
 
 
@@ -86,31 +87,38 @@ def payment_monitor_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill(spark, folder, new_job_dir(spark, "payment_monitor_backfill"))
 
 
-def upsert_batches(spark: SparkSession, changes: DataFrame, key: list[str], target: str) -> DataFrame:
-    """Apply a changelog to a keyed snapshot table at ``target`` one load day at a time.
+def upsert(changes: DataFrame, key: list[str], target: str) -> None:
+    """Merge ``changes`` into the keyed snapshot table at ``target``, which is partitioned by window day.
 
-    Each step merges one day of changes with the current snapshot
-    (newest version per key) and writes the next generation of the table;
-    the last generation is returned.  Any split, order or repetition of the
-    batches gives the same snapshot (see ``snapshot.merge_into_snapshot``).
+    Only the days whose windows changed are read, merged (newest version per key)
+    and overwritten; the files of all other days stay as they are.  The merged rows are
+    staged first, since they replace rows of the table they are made from.
     """
-    days = [r[0] for r in changes.select(utc_date(F.col("_loaded_at")).alias("d")).distinct().orderBy("d").collect()]
+    spark = changes.sparkSession
+    changes = changes.withColumn("window_day", utc_date(F.col("window_start")))
     current = None
-    for i, day in enumerate(days):
-        batch = changes.filter(utc_date(F.col("_loaded_at")) == F.lit(day))
-        merged = snapshot.merge_into_snapshot(current, batch, key)
-        path = f"{target}/generation={i:06d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
-        return snapshot.newest_version(changes, key)
-    return current
+    if path_exists(spark, target):
+        days = [r[0] for r in changes.select("window_day").distinct().collect()]
+        current = spark.read.parquet(target).filter(F.col("window_day").isin(days))
+    merged = materialize(snapshot.merge_into_snapshot(current, changes, key), "snapshot_days")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_day").parquet(target)
+
+
+def upsert_by_load_day(changes: DataFrame, key: list[str], target: str) -> DataFrame:
+    """Apply a changelog to the snapshot table at ``target`` one load day at a time; the table afterwards.
+
+    Any split, order or repetition of the batches gives the same snapshot (see ``snapshot.merge_into_snapshot``).
+    """
+    days = [r[0] for r in changes.select(utc_date(F.col("_loaded_at")).alias("d")).distinct().orderBy("d").collect()]
+    for day in days:
+        upsert(changes.filter(utc_date(F.col("_loaded_at")) == F.lit(day)), key, target)
+    return changes.sparkSession.read.parquet(target) if days else changes
 
 
 def metrics_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the gateway changelog day by day to a keyed snapshot table; the final snapshot."""
     log = gateway_log(spark, folder)
-    out = upsert_batches(spark, log, snapshot.GATEWAY_KEY, new_job_dir(spark, "metrics_snapshot_upsert"))
+    out = upsert_by_load_day(log, snapshot.GATEWAY_KEY, new_job_dir(spark, "metrics_snapshot_upsert"))
     return out.select(
         "window_start", "window_end", "gateway", "total_payments", "successful_payments", "failed_payments",
         "total_amount", "avg_amount", "failure_rate", "_loaded_at", "batch_id",
@@ -120,6 +128,6 @@ def metrics_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def dead_letter_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the dead-letter changelog day by day to a keyed snapshot table; the final snapshot."""
     log = dead_letter_log(spark, folder)
-    out = upsert_batches(spark, log, snapshot.DEAD_LETTER_KEY, new_job_dir(spark, "dead_letter_snapshot_upsert"))
+    out = upsert_by_load_day(log, snapshot.DEAD_LETTER_KEY, new_job_dir(spark, "dead_letter_snapshot_upsert"))
     return out.select("window_start", "window_end", "reason", "event_count", "_loaded_at", "batch_id")
 

@@ -628,3 +628,65 @@ GATEWAY_FAILOVER_SHIFT_SQL = _PAY + """, spans AS (
 SELECT incident_id, incident_gateway, gateway, payments_before, payments_during, share_before, share_during,
   share_during - share_before AS share_shift
 FROM shares"""
+
+_CHARGES = """, deliveries AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts, kafka_partition, kafka_offset) AS delivery
+  FROM routed WHERE route <> 'invalid_schema'
+), charges AS (
+  SELECT *, first(event_id) OVER (PARTITION BY order_id ORDER BY event_timestamp, event_id) AS first_event_id
+  FROM deliveries WHERE delivery = 1 AND status = 'success' AND amount > 0
+)"""
+
+DOUBLE_CHARGES_SQL = _PAY + _CHARGES + """
+SELECT order_id, event_id, payment_id, event_timestamp, gateway, amount, currency, first_event_id
+FROM charges WHERE event_id <> first_event_id"""
+
+EXPECTED_SETTLEMENT_SQL = _PAY + _CHARGES + """
+SELECT CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS event_date, gateway, currency, count(*) AS charges, sum(amount) AS gross_amount,
+  count(*) FILTER (WHERE route = 'late_arrival') AS late_charges, count(*) FILTER (WHERE event_id <> first_event_id) AS refunds,
+  coalesce(sum(amount) FILTER (WHERE event_id <> first_event_id), 0) AS refund_amount,
+  sum(amount) - coalesce(sum(amount) FILTER (WHERE event_id <> first_event_id), 0) AS net_amount
+FROM charges GROUP BY 1, 2, 3"""
+
+RETRY_RECOVERY_SQL = _PAY + """, attempts AS (
+  SELECT gateway, failure_reason, status, lead(gateway) OVER o AS next_gateway, lead(status) OVER o AS next_status
+  FROM dedup WINDOW o AS (PARTITION BY order_id ORDER BY event_timestamp, event_id)
+)
+SELECT gateway, failure_reason, next_gateway, count(*) AS attempts, count(*) FILTER (WHERE next_status = 'success') AS recovered,
+  count(*) FILTER (WHERE next_status = 'success') / count(*) AS recovery_rate
+FROM attempts WHERE status IN ('failure', 'timeout') GROUP BY 1, 2, 3"""
+
+LATE_PAYMENT_RESTATEMENT_SQL = _PAY + f"""
+SELECT time_bucket(INTERVAL 5 MINUTE, event_timestamp) AS window_start,
+  time_bucket(INTERVAL 5 MINUTE, event_timestamp) + INTERVAL 5 MINUTE AS window_end, gateway,
+  count(*) FILTER (WHERE route = 'late_arrival') AS late_payments, count(*) FILTER (WHERE route = 'on_time') AS published_payments,
+  count(*) FILTER (WHERE route = 'on_time' AND status = 'failure') / nullif(count(*) FILTER (WHERE route = 'on_time'), 0) AS published_failure_rate,
+  {_METRICS}
+FROM routed WHERE route <> 'invalid_schema' GROUP BY 1, 2, 3 HAVING late_payments > 0"""
+
+DEAD_LETTER_REPLAY_SQL = _PAY + r""", again AS (
+  SELECT * REPLACE (TRY_CAST(json_extract_string(o, '$.amount') AS DECIMAL(18,2)) AS amount)
+  FROM routed
+  WHERE route = 'invalid_schema' AND amount IS NULL AND json_type(o, '$.amount') = 'VARCHAR'
+    AND regexp_full_match(json_extract_string(o, '$.amount'), '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+)
+SELECT kafka_partition, kafka_offset, ingest_ts, event_id, event_type, event_timestamp, payment_id, order_id, amount, currency, gateway,
+  status, failure_reason,
+  CASE WHEN event_id IS NULL OR order_id IS NULL OR gateway IS NULL OR status IS NULL OR event_timestamp IS NULL THEN 'invalid_schema'
+       WHEN event_timestamp < ingest_ts - INTERVAL 120 SECOND THEN 'late_arrival' ELSE 'on_time' END AS route
+FROM again WHERE amount IS NOT NULL"""
+
+METRIC_CHANGELOG_COMPACTION_SQL = """WITH versions AS (SELECT DISTINCT * FROM gateway_metric_log), compared AS (
+  SELECT *, row(total_payments, successful_payments, failed_payments, total_amount, avg_amount, failure_rate, window_end) AS shown,
+    lag(shown) OVER (PARTITION BY window_start, gateway ORDER BY _loaded_at, batch_id, shown) AS before
+  FROM versions
+)
+SELECT gateway, total_payments, successful_payments, failed_payments, total_amount, avg_amount, failure_rate, window_start, window_end,
+  _loaded_at, batch_id
+FROM compared WHERE before IS NULL OR shown <> before"""
+
+METRICS_WAREHOUSE_STREAM_SQL = f"""SELECT 'payment_metrics_5min' AS target, window_start, window_end, gateway AS member, total_payments AS events,
+  failed_payments, total_amount
+FROM ({GATEWAY_METRICS_STREAM_SQL})
+UNION ALL
+SELECT 'dlq_metrics_5min', window_start, window_end, reason, event_count, NULL, NULL FROM ({DEAD_LETTER_METRICS_STREAM_SQL})"""

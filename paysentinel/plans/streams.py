@@ -8,12 +8,15 @@ job's output back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysentinel.session import configure, new_job_dir
 from paysentinel.sources.streams import table_stream
 from paysentinel.sources.tables import PAYMENT_MESSAGES
-from paysentinel.streaming import monitor, results
+from paysentinel.sources.warehouse import catalog_tables
+from paysentinel.streaming import monitor, results, warehouse
 
 
 def _deploy(spark: SparkSession, folder: str, job: str):
@@ -52,6 +55,16 @@ def dead_letter_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
     return results.dead_letter_snapshot(spark, layout)
 
 
+def metrics_warehouse_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay both metric streams into the tables of a fresh catalog database; the newest version of each key."""
+    layout, routed = _deploy(spark, folder, "metrics_warehouse_stream")
+    database = f"metrics_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{layout.root}/warehouse'")
+    for query in warehouse.start_warehouse_metrics(routed, catalog_tables(database), f"{layout.root}/checkpoints", monitor.BACKFILL):
+        query.awaitTermination()
+    return warehouse.newest_metrics(spark.table(f"{database}.{warehouse.PAYMENT_METRICS}"), spark.table(f"{database}.{warehouse.DEAD_LETTER_METRICS}"))
+
+
 def order_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the orders topic: archive usable orders by event date, quarantine the rest."""
     from paysentinel.sources.tables import ORDER_MESSAGES

@@ -118,7 +118,7 @@ def start_dead_letters(
     return writer.start()
 
 
-def _finish_gateway(batch: DataFrame) -> DataFrame:
+def finish_gateway(batch: DataFrame) -> DataFrame:
     return batch.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -146,14 +146,14 @@ def start_gateway_metrics(
 ) -> StreamingQuery:
     """Keep 5-minute gateway metrics in state; append each micro-batch's changed windows to the changelog."""
     writer = gateway_aggregate(routed, delay).writeStream.outputMode("update").foreachBatch(
-        changelog_writer(layout.gateway_changelog, _finish_gateway)
+        changelog_writer(layout.gateway_changelog, finish_gateway)
     )
     return start_with_state_partitions(
         routed.sparkSession, state_partitions, lambda: _start(writer, trigger, layout.checkpoint("gateway_metrics"), name)
     )
 
 
-def _finish_dead_letters(batch: DataFrame) -> DataFrame:
+def finish_dead_letters(batch: DataFrame) -> DataFrame:
     return batch.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -162,6 +162,15 @@ def _finish_dead_letters(batch: DataFrame) -> DataFrame:
     )
 
 
+def dead_letter_aggregate(routed: DataFrame, delay: str = DEAD_LETTER_DELAY) -> DataFrame:
+    dead = routed.filter(F.col("route") != ON_TIME).withColumnRenamed("route", "reason")
+    return (
+        dead.withWatermark("_count_ts", delay)
+        .groupBy(F.window("_count_ts", WINDOW), "reason")
+        .agg(F.count(F.lit(1)).alias("event_count"))
+    )
+
+
 def start_dead_letter_metrics(
     routed: DataFrame,
     layout: MonitorLayout,
@@ -171,14 +180,8 @@ def start_dead_letter_metrics(
     state_partitions: int | None = METRIC_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Count dead letters per 5-minute window and reason; append changed counts to the changelog."""
-    dead = routed.filter(F.col("route") != ON_TIME).withColumnRenamed("route", "reason")
-    counts = (
-        dead.withWatermark("_count_ts", delay)
-        .groupBy(F.window("_count_ts", WINDOW), "reason")
-        .agg(F.count(F.lit(1)).alias("event_count"))
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        changelog_writer(layout.dead_letter_changelog, _finish_dead_letters)
+    writer = dead_letter_aggregate(routed, delay).writeStream.outputMode("update").foreachBatch(
+        changelog_writer(layout.dead_letter_changelog, finish_dead_letters)
     )
     return start_with_state_partitions(
         routed.sparkSession, state_partitions, lambda: _start(writer, trigger, layout.checkpoint("dead_letter_metrics"), name)

@@ -65,7 +65,7 @@ def test_amount_forms(spark, raw_amount, expected):
     assert decode_one(spark, text).amount == expected
 
 
-@pytest.mark.parametrize("text", ['{"event_id":"e1","order_id":"o', '[{"event_id":"e1"}]', "null", "", "   ", None, "{}", '"e1"'])
+@pytest.mark.parametrize("text", ['{"event_id":"e1","order_id":"o', '[{"event_id":"e1"}]', "null", "", "   ", None, "{}", '"e1"', '{"event_id":"e1"},{}] junk', '{"event_id":"e1"},{}], {}'])
 def test_unreadable_payloads_give_all_null_members(spark, text):
     r = decode_one(spark, text)
     assert all(getattr(r, f) is None for f in ("event_id", "order_id", "amount", "gateway", "status", "event_timestamp"))

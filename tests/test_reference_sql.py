@@ -2,7 +2,7 @@
 
 import pytest
 
-from paysentinel.plans import metrics, monitor_jobs, orders, payments, reference_sql as ref, reports, serving
+from paysentinel.plans import charges, corrections, metrics, monitor_jobs, orders, payments, reference_sql as ref, reports, serving, streams
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -62,6 +62,13 @@ CASES = {
     "route_conservation": (monitor_jobs.route_conservation, ref.ROUTE_CONSERVATION_SQL),
     "payment_monitor_backfill": (monitor_jobs.payment_monitor_backfill, ref.PAYMENT_MONITOR_BACKFILL_SQL),
     "metrics_snapshot_upsert": (monitor_jobs.metrics_snapshot_upsert, ref.METRICS_SNAPSHOT_UPSERT_SQL),
+    "double_charges": (charges.double_charges, ref.DOUBLE_CHARGES_SQL),
+    "expected_settlement": (charges.expected_settlement, ref.EXPECTED_SETTLEMENT_SQL),
+    "retry_recovery": (charges.retry_recovery, ref.RETRY_RECOVERY_SQL),
+    "late_payment_restatement": (corrections.late_payment_restatement, ref.LATE_PAYMENT_RESTATEMENT_SQL),
+    "dead_letter_replay": (corrections.dead_letter_replay, ref.DEAD_LETTER_REPLAY_SQL),
+    "metric_changelog_compaction": (corrections.metric_changelog_compaction, ref.METRIC_CHANGELOG_COMPACTION_SQL),
+    "metrics_warehouse_stream": (streams.metrics_warehouse_stream, ref.METRICS_WAREHOUSE_STREAM_SQL),
     "dead_letter_snapshot_upsert": (monitor_jobs.dead_letter_snapshot_upsert, ref.DEAD_LETTER_SNAPSHOT_UPSERT_SQL),
 }
 
