@@ -120,8 +120,9 @@ def _shared_shingles(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) ->
     order = np.argsort(shingle, kind="stable")
     row, shingle = row[order], shingle[order]
     shared = np.zeros((len(left), len(right)), np.float32)
-    width = max(1, CELLS // len(sets))
-    for first in range(0, int(common.sum()), width):
+    columns = int(common.sum())
+    width = max(1, min(columns, CELLS // len(sets)))
+    for first in range(0, columns, width):
         part = slice(*np.searchsorted(shingle, [first, first + width]))
         has = np.zeros((len(sets), width), np.float32)
         has[row[part], shingle[part] - first] = 1
