@@ -37,3 +37,30 @@ def retry_recovery(deduplicated: DataFrame) -> DataFrame:
         F.count("*").alias("attempts"), F.count_if(F.col("next.status") == "success").alias("recovered")
     )
     return counts.withColumn("recovery_rate", F.col("recovered") / F.col("attempts"))
+
+
+def order_pieces(payments: DataFrame, piece_seconds: int = PIECE_SECONDS) -> DataFrame:
+    """One row per order and piece of ``piece_seconds`` with an attempt: attempts of the order before it, and the time of the last of them."""
+    pieces = payments.groupBy("order_id", bucket_start(F.col("event_timestamp"), piece_seconds).alias("piece")).agg(
+        F.count("*").alias("n"), F.max("event_timestamp").alias("last")
+    )
+    along = Window.partitionBy("order_id").orderBy("piece")
+    before = F.coalesce(F.sum("n").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return pieces.select("order_id", "piece", before.alias("attempts_before"), F.lag("last").over(along).alias("last_before"))
+
+
+def with_position(payments: DataFrame, pieces: DataFrame, piece_seconds: int = PIECE_SECONDS) -> DataFrame:
+    """``payments`` with ``attempt_no``, counted from 1 within the order, and ``previous_timestamp``, that of the attempt before.
+
+    Attempts go by event_timestamp, then event_id.  ``pieces`` comes from ``order_pieces`` and may carry more columns of the order.
+    """
+    inside = Window.partitionBy("order_id", "piece").orderBy("event_timestamp", "event_id")
+    ranked = payments.withColumn("piece", bucket_start(F.col("event_timestamp"), piece_seconds)).select(
+        "*", F.row_number().over(inside).alias("rank"), F.lag("event_timestamp").over(inside).alias("previous")
+    )
+    return (
+        ranked.join(pieces, ["order_id", "piece"])
+        .withColumn("attempt_no", F.col("attempts_before") + F.col("rank"))
+        .withColumn("previous_timestamp", F.coalesce("previous", "last_before"))
+        .drop("piece", "rank", "previous", "attempts_before", "last_before")
+    )

@@ -629,12 +629,14 @@ SELECT incident_id, incident_gateway, gateway, payments_before, payments_during,
   share_during - share_before AS share_shift
 FROM shares"""
 
-_CHARGES = """, deliveries AS (
-  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts, kafka_partition, kafka_offset) AS delivery
-  FROM routed WHERE route <> 'invalid_schema'
-), charges AS (
+_DELIVERED_ONCE = """, once AS (
+  SELECT * FROM routed WHERE route <> 'invalid_schema'
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts, kafka_partition, kafka_offset) = 1
+)"""
+
+_CHARGES = _DELIVERED_ONCE + """, charges AS (
   SELECT *, first(event_id) OVER (PARTITION BY order_id ORDER BY event_timestamp, event_id) AS first_event_id
-  FROM deliveries WHERE delivery = 1 AND status = 'success' AND amount > 0
+  FROM once WHERE status = 'success' AND amount > 0
 )"""
 
 DOUBLE_CHARGES_SQL = _PAY + _CHARGES + """
@@ -685,8 +687,59 @@ SELECT gateway, total_payments, successful_payments, failed_payments, total_amou
   _loaded_at, batch_id
 FROM compared WHERE before IS NULL OR shown <> before"""
 
+PAYMENT_ARCHIVE_COMPACTION_SQL = PAYMENT_ARCHIVE_STREAM_SQL
+
 METRICS_WAREHOUSE_STREAM_SQL = f"""SELECT 'payment_metrics_5min' AS target, window_start, window_end, gateway AS member, total_payments AS events,
   failed_payments, total_amount
 FROM ({GATEWAY_METRICS_STREAM_SQL})
 UNION ALL
 SELECT 'dlq_metrics_5min', window_start, window_end, reason, event_count, NULL, NULL FROM ({DEAD_LETTER_METRICS_STREAM_SQL})"""
+
+INCIDENT_REVENUE_LOSS_SQL = _PAY + _DELIVERED_ONCE + """, affected AS (
+  SELECT i.incident_id, i.gateway, p.order_id, p.amount, p.currency,
+    p.order_id NOT IN (SELECT order_id FROM once WHERE status = 'success') AS lost,
+    row_number() OVER (PARTITION BY i.incident_id, p.order_id ORDER BY p.event_timestamp, p.event_id) AS hit
+  FROM (SELECT DISTINCT incident_id, gateway, started_at, ended_at FROM gateway_incidents) i JOIN once p ON p.gateway = i.gateway
+    AND p.event_timestamp >= i.started_at AND (i.ended_at IS NULL OR p.event_timestamp < i.ended_at)
+  WHERE p.status IN ('failure', 'timeout')
+)
+SELECT incident_id, gateway, currency, count(*) AS affected_orders, sum(amount) AS affected_amount,
+  count(*) FILTER (WHERE lost) AS lost_orders, coalesce(sum(amount) FILTER (WHERE lost), 0) AS lost_amount
+FROM affected WHERE hit = 1 GROUP BY 1, 2, 3"""
+
+GATEWAY_SALES_SHORTFALL_SQL = _with(_LATEST_GATEWAY) + """, windows AS (
+  SELECT DISTINCT window_start FROM latest
+), sales AS (
+  SELECT w.window_start, g.gateway, coalesce(l.successful_payments, 0) AS successful_payments
+  FROM windows w CROSS JOIN (VALUES ('stripe'), ('paypal'), ('mercadopago')) g(gateway)
+  LEFT JOIN latest l ON l.window_start = w.window_start AND l.gateway = g.gateway
+)
+SELECT s.window_start, s.gateway, s.successful_payments, count(*) AS compared_days, CAST(median(b.successful_payments) AS DOUBLE) AS expected,
+  s.successful_payments / nullif(median(b.successful_payments), 0) AS ratio
+FROM sales s JOIN (VALUES (1), (2), (3), (4), (5), (6), (7)) d(days) ON true
+JOIN sales b ON b.gateway = s.gateway AND b.window_start = s.window_start - to_hours(24 * d.days)
+GROUP BY 1, 2, 3"""
+
+ALERT_TRIAGE_SQL = _PAY + """, per_order AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, event_timestamp) AS window_start, gateway, order_id, count(*) AS n,
+    count(*) FILTER (WHERE status = 'failure') AS failed
+  FROM on_time GROUP BY 1, 2, 3
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start, gateway ORDER BY failed DESC, order_id) AS place FROM per_order
+), triage AS (
+  SELECT window_start, gateway, CAST(sum(failed) AS BIGINT) AS failed_payments, sum(failed) / sum(n) AS failure_rate,
+    count(*) FILTER (WHERE failed > 0) AS failing_orders, max(order_id) FILTER (WHERE place = 1) AS top_order_id,
+    max(failed) FILTER (WHERE place = 1) AS top_order_failures,
+    sum(failed) FILTER (WHERE place > 1) / sum(n) FILTER (WHERE place > 1) AS rate_without_top
+  FROM ranked GROUP BY 1, 2
+)
+SELECT *, coalesce(rate_without_top >= 0.3, false) AS widespread FROM triage WHERE failure_rate >= 0.3"""
+
+PAYMENT_FACTS_SQL = _PAY_ORD + _DELIVERED_ONCE + """
+SELECT p.event_id, CAST(p.event_timestamp AT TIME ZONE 'UTC' AS DATE) AS event_date, p.event_timestamp, p.route = 'late_arrival' AS late,
+  p.payment_id, p.order_id, p.gateway, p.status, p.failure_reason, p.amount, p.currency,
+  o.customer_id, o.event_timestamp AS order_ts, o.amount AS order_amount, o.currency AS order_currency,
+  row_number() OVER attempts AS attempt_no,
+  (epoch_us(p.event_timestamp) - epoch_us(lag(p.event_timestamp) OVER attempts)) / 1e6 AS seconds_since_previous
+FROM once p LEFT JOIN first_orders o ON o.order_id = p.order_id
+WINDOW attempts AS (PARTITION BY p.order_id ORDER BY p.event_timestamp, p.event_id)"""

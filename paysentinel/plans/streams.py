@@ -13,10 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from paysentinel.session import configure, new_job_dir
-from paysentinel.sources.streams import table_stream
-from paysentinel.sources.tables import PAYMENT_MESSAGES
+from paysentinel.sources.streams import message_file_stream, table_stream
+from paysentinel.sources.tables import PAYMENT_MESSAGES, read_messages
 from paysentinel.sources.warehouse import catalog_tables
-from paysentinel.streaming import monitor, results, warehouse
+from paysentinel.streaming import compaction, monitor, results, warehouse
 
 
 def _deploy(spark: SparkSession, folder: str, job: str):
@@ -34,6 +34,18 @@ def payment_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
     return results.archive(spark, layout)
 
 
+def payment_archive_compaction(spark: SparkSession, folder: str, batches: int = 6) -> DataFrame:
+    """Archive the topic in several micro-batches by arrival time, merge the small files they leave, and read the archive back."""
+    configure(spark)
+    layout = monitor.MonitorLayout(new_job_dir(spark, "payment_archive_compaction"))
+    landed, compacted = f"{layout.root}/landed", f"{layout.root}/compacted_archive"
+    read_messages(spark, folder).repartitionByRange(batches, "ingest_ts").write.parquet(landed)
+    topic = message_file_stream(spark, landed, max_files_per_trigger=1)
+    monitor.start_archive(monitor.routed_stream(topic), layout, monitor.BACKFILL).awaitTermination()
+    compaction.compact_archive(spark, layout.archive, compacted)
+    return compaction.read_compacted_archive(spark, layout.archive, compacted)
+
+
 def dead_letter_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the dead-letter stream: every invalid or late record as a keyed envelope."""
     layout, routed = _deploy(spark, folder, "dead_letter_stream")

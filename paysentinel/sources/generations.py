@@ -39,12 +39,15 @@ def read_generation(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def publish_generation(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version, in few large files; readers see it once it is complete.
+def publish_generation(df: DataFrame, root: str, partition_by: str | None = None) -> str:
+    """Write ``df`` as the next version, in few large files (of each value of ``partition_by``); readers see it once it is complete.
 
     Of two runs that publish at the same time, one fails as its folder exists.
     """
     number = max((n for n, _, _ in _folders(df.sparkSession, root)), default=-1) + 1
     path = f"{root.rstrip('/')}/{PREFIX}{number:06d}"
-    df.hint("rebalance").write.parquet(path)
+    if partition_by:
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.hint("rebalance").write.parquet(path)
     return path

@@ -2,7 +2,7 @@
 
 import pytest
 
-from paysentinel.plans import charges, corrections, metrics, monitor_jobs, orders, payments, reference_sql as ref, reports, serving, streams
+from paysentinel.plans import charges, corrections, facts, losses, metrics, monitor_jobs, orders, payments, reference_sql as ref, reports, serving, streams
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -65,6 +65,11 @@ CASES = {
     "double_charges": (charges.double_charges, ref.DOUBLE_CHARGES_SQL),
     "expected_settlement": (charges.expected_settlement, ref.EXPECTED_SETTLEMENT_SQL),
     "retry_recovery": (charges.retry_recovery, ref.RETRY_RECOVERY_SQL),
+    "payment_archive_compaction": (streams.payment_archive_compaction, ref.PAYMENT_ARCHIVE_COMPACTION_SQL),
+    "payment_facts": (facts.payment_facts, ref.PAYMENT_FACTS_SQL),
+    "incident_revenue_loss": (losses.incident_revenue_loss, ref.INCIDENT_REVENUE_LOSS_SQL),
+    "gateway_sales_shortfall": (losses.gateway_sales_shortfall, ref.GATEWAY_SALES_SHORTFALL_SQL),
+    "alert_triage": (losses.alert_triage, ref.ALERT_TRIAGE_SQL),
     "late_payment_restatement": (corrections.late_payment_restatement, ref.LATE_PAYMENT_RESTATEMENT_SQL),
     "dead_letter_replay": (corrections.dead_letter_replay, ref.DEAD_LETTER_REPLAY_SQL),
     "metric_changelog_compaction": (corrections.metric_changelog_compaction, ref.METRIC_CHANGELOG_COMPACTION_SQL),
