@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from paysentinel.functions.contracts import ON_TIME
 from paysentinel.functions.timeparse import MICROS_PER_SECOND, utc_date
 from paysentinel.operators.decode import decode_orders
+from paysentinel.operators.dedup import ARRIVAL_ORDER
 from paysentinel.operators.reconcile import MATCHED, MISMATCH, ORPHAN, RECONCILIATION_COLUMNS, UNPAID, WITHIN
 from paysentinel.sources.sinks import overwrite_batch
 
@@ -33,6 +36,35 @@ ORDER_LATENESS = dt.timedelta(minutes=30)
 PAYMENT_DELAY = "4 minutes"
 
 
+class FirstArrival(StatefulProcessor):
+    """Per key the record that arrived first, also where several arrive in one micro-batch."""
+
+    def __init__(self, remembered: dt.timedelta) -> None:
+        self.remembered_ms = int(remembered.total_seconds() * 1000)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.seen = handle.getValueState("seen", "seen boolean")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        first = None
+        for batch in rows:
+            known = batch if first is None else pd.concat([first, batch])
+            first = known.sort_values(ARRIVAL_ORDER).head(1)
+        if first is None or self.seen.exists():
+            return
+        self.seen.update((True,))
+        self.handle.registerTimer(int(first["event_timestamp"].iloc[0].timestamp() * 1000) + self.remembered_ms)
+        yield first
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.seen.clear()
+        yield from ()
+
+    def close(self) -> None:
+        pass
+
+
 def start_order_ingest(orders_stream: DataFrame, archive: str, quarantine: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Archive usable orders by event date and quarantine the rest with their raw payload.
 
@@ -63,12 +95,19 @@ def start_order_ingest(orders_stream: DataFrame, archive: str, quarantine: str,
 
 
 def timely_orders(orders_stream: DataFrame, lateness: dt.timedelta = ORDER_LATENESS) -> DataFrame:
-    """Valid orders that arrive within ``lateness`` of their event time, first arrival per order_id."""
+    """Valid orders that arrive within ``lateness`` of their event time, first arrival per order_id.
+
+    An order's id is remembered until the watermark has passed its event time by ``lateness``.
+    """
     decoded = decode_orders(orders_stream).filter(F.col("valid"))
     limit = F.timestamp_micros(F.unix_micros("event_timestamp") + F.lit(int(lateness.total_seconds() * MICROS_PER_SECOND)))
-    timely = decoded.filter(F.col("ingest_ts") <= limit)
+    timely = decoded.filter(F.col("ingest_ts") <= limit).select(*ARRIVAL_ORDER, "order_id", "event_id", "event_timestamp", "amount", "currency")
     delay = f"{int(lateness.total_seconds())} seconds"
-    return timely.withWatermark("event_timestamp", delay).dropDuplicatesWithinWatermark(["order_id"])
+    return (
+        timely.withWatermark("event_timestamp", delay)
+        .groupBy("order_id")
+        .transformWithStateInPandas(FirstArrival(lateness), timely.schema, "Append", "eventTime", eventTimeColumnName="event_timestamp")
+    )
 
 
 def stream_reconcile(

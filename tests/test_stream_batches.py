@@ -92,6 +92,20 @@ def test_stream_join_emits_final_outcomes_only(spark):
     assert got == [("o1", "matched"), ("o2", "unpaid"), ("o3", "mismatch"), ("o9", "orphan")]
 
 
+def test_first_arrival_of_an_order_is_joined_whatever_its_place_in_the_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="first-order-")
+    closing = dt.datetime(2100, 1, 1, tzinfo=UTC)
+    versions = [(_order("o", T0, 10.0 + i), T0 + dt.timedelta(seconds=(i + 7) % 20)) for i in range(20)]
+    again = [(_order("o", T0, 99.0), T0 + dt.timedelta(minutes=1))]
+    o_path = _land(spark, f"{root}/orders", [versions, again, [(_order("close-order", closing), closing)]])
+    paid = [(payment(event_id="p", order_id="o", amount=23.0, event_timestamp=iso(T0 + dt.timedelta(minutes=5))), T0 + dt.timedelta(minutes=5))]
+    p_path = _land(spark, f"{root}/payments", [paid, [(payment(event_id="close", order_id="close-payment", event_timestamp=iso(closing)), closing)]])
+    routed = monitor.routed_stream(message_file_stream(spark, p_path, max_files_per_trigger=1))
+    timely = orders.timely_orders(message_file_stream(spark, o_path, max_files_per_trigger=1))
+    out = _run_append(orders.stream_reconcile(timely, routed), root).collect()
+    assert [(r.order_id, float(r.order_amount), r.status) for r in out] == [("o", 23.0, "matched")]
+
+
 def test_late_dead_letters_are_counted_after_current_invalid_batches(spark):
     root = tempfile.mkdtemp(prefix="dlq-")
     now = T0 + dt.timedelta(hours=1)
