@@ -14,11 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentinel.llm import words as w
 from paysentinel.llm.tables import read_documents
+from paysentinel.session import materialize
 from paysentinel.sources.tables import read_table
 
 SHINGLE = 5
@@ -27,6 +29,8 @@ MIN_CONTAINMENT = 0.8
 PERMUTATIONS = 24
 #: Items searched in one pass over the documents: at most this many are sent to the executors at once.
 ITEMS_A_PASS = 20_000
+#: Characters of these items, about; the driver and every executor hold the index of one pass at a time.
+CHARACTERS_A_PASS = 50_000_000
 
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64)
 _FLAG_BITS = np.uint64((1 << 22) - 1)
@@ -96,21 +100,28 @@ def find_contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     fewer than five words is one shingle, found wherever its words follow
     each other, so a one-word item is in every document with that word; null or empty texts and items match nothing, and an item that is
     stored twice is reported once.  Items are searched in blocks of bounded
-    size, each in one pass over the documents without any shuffle.
+    size, each in one pass over the documents without any shuffle; of several blocks, one is done before the next is indexed.
     """
     items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string").alias("text")).filter("item_id is not null and text is not null").distinct()
-    passes = -(-items.count() // ITEMS_A_PASS) or 1
-    found = [_one_pass(docs, items.filter(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)) for k in range(passes)]
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
+    n, characters = items.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    passes = max(1, -(-n // ITEMS_A_PASS), -(-characters // CHARACTERS_A_PASS))
+    if passes == 1:
+        return _search(docs, _shared_index(items))
+    out = None
+    for k in range(passes):
+        index = _shared_index(items.filter(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k))
+        found = materialize(_search(docs, index), "contained_items")
+        index.destroy()
+        out = found if out is None else out.unionByName(found)
     return out
 
 
-def _one_pass(docs: DataFrame, items: DataFrame) -> DataFrame:
+def _shared_index(items: DataFrame) -> Broadcast[ItemIndex]:
     rows = items.collect()
-    index = docs.sparkSession.sparkContext.broadcast(ItemIndex([r.item_id for r in rows], [r.text for r in rows]))
+    return items.sparkSession.sparkContext.broadcast(ItemIndex([r.item_id for r in rows], [r.text for r in rows]))
 
+
+def _search(docs: DataFrame, index: Broadcast[ItemIndex]) -> DataFrame:
     def search(batches):
         for batch in batches:
             ids = batch.column(0).to_pylist()

@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding in numpy.
 
-A text is cut before every run of spaces, since no piece crosses one.  The
+A text is cut before every run of spaces, since no piece crosses one, and
+between characters that no piece has side by side, so that a text without spaces also falls into short words.  The
 distinct words of a batch are grouped by length, and the words of one length
 advance through a Viterbi search together: at each character, hashes of the
 substrings that end there are looked up among the sorted piece keys, and the
@@ -50,6 +51,11 @@ class Vocabulary:
         self.flags = np.zeros(int(_FLAG_BITS) + 1, bool)
         self.flags[self.keys & _FLAG_BITS] = True
         self.longest = max(map(len, self.score))
+        #: Hashes of all neighbouring characters within pieces; a pair that is missing here is never merged.
+        self.neighbours = np.zeros(int(_FLAG_BITS) + 1, bool)
+        inner = np.ones(len(codes), bool)
+        inner[ends - 1] = False
+        self.neighbours[self._pair_hashes(codes)[inner[:-1]]] = True
         self.pair_keys = np.full(1 << _CACHE_BITS, -1, np.int64)
         self.pair_allowed = np.zeros(1 << _CACHE_BITS, bool)
         text = [p.replace(chr(SPACE), " ").encode() for p in pieces]
@@ -59,6 +65,11 @@ class Vocabulary:
         self.piece_sizes = np.array([len(t) for t in text])
         self.piece_starts = np.cumsum(self.piece_sizes) - self.piece_sizes
 
+    @staticmethod
+    def _pair_hashes(codes: np.ndarray) -> np.ndarray:
+        """A hash of every character and the one after it."""
+        return w.mix((codes[:-1].astype(np.uint64) << np.uint64(21)) + codes[1:]) & _FLAG_BITS
+
     def _merges(self, word: str) -> list[tuple[str, float, str, str]]:
         """The merges that run on ``word``, in order: result, score, left and right part; the last results are what is left."""
         parts, merges = list(word), []
@@ -126,18 +137,14 @@ class Vocabulary:
         total = np.zeros((length + 1, n), np.uint64)
         np.cumsum(w.mix(words.T.astype(np.uint64) + np.uint64(1)) * up[:length, None], axis=0, out=total[1:])
         longest = min(self.longest, length)
+        if n == 1:
+            return self._search_one(total[:, 0], down, longest)
         best = np.full((length + 1, n), -1, np.int64)
         sizes = np.zeros((length + 1, n), np.int64)
         # candidates[k][i]: the words that have a piece of k + 1 characters from character i on, and that piece.
         candidates = []
         for size in range(1, longest + 1):
-            key = w.mix((total[size:] - total[:-size]) * down[: length - size + 1, None])
-            start, word = np.nonzero(self.flags[key & _FLAG_BITS])
-            key = key[start, word]
-            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            found = self.keys[place] == key
-            piece = self.ids[place[found]]
-            start, word = start[found], word[found]
+            start, word, piece = self._probe((total[size:] - total[:-size]) * down[: length - size + 1, None])
             if size == 1:
                 single = np.full((length, n), -2, np.int64)
                 single[start, word] = piece
@@ -146,8 +153,11 @@ class Vocabulary:
                 edges = np.searchsorted(start, np.arange(length - size + 2))
                 candidates.append([(word[i:j], piece[i:j]) for i, j in zip(edges[:-1], edges[1:], strict=True)])
         for end in range(1, length + 1):
+            unsplit = n
             for size in range(min(longest, end), 0, -1):
                 rows, here = candidates[size - 1][end - size]
+                if not len(rows):
+                    continue
                 free = sizes[end, rows] == 0
                 if end > size:
                     free &= sizes[end - size, rows] > 0
@@ -161,8 +171,51 @@ class Vocabulary:
                     fits[known] = self.may_follow(before[known], here[known])
                     rows, here = rows[fits], here[fits]
                 best[end, rows], sizes[end, rows] = here, size
+                unsplit -= len(rows)
+                if not unsplit:
+                    break
         return best.T, sizes.T
 
+    def _probe(self, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where substrings, given by their hash sums, are pieces: their indexes along each axis, and the piece."""
+        key = w.mix(sums)
+        at = np.nonzero(self.flags[key & _FLAG_BITS])
+        key = key[at]
+        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        found = self.keys[place] == key
+        return *(i[found] for i in at), self.ids[place[found]]
+
+    def _search_one(self, total: np.ndarray, down: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """``_search`` for a word that has no other of its length to advance with, as very long ones mostly are.
+
+        All substrings are still looked up together; then one place after the other takes its piece.
+        """
+        length = len(total) - 1
+        ends, sizes, pieces = [np.arange(1, length + 1)], [np.ones(length, np.int64)], [np.full(length, -2)]
+        for size in range(1, longest + 1):
+            start, piece = self._probe((total[size:] - total[:-size]) * down[: length - size + 1])
+            if size == 1:
+                pieces[0][start] = piece
+                continue
+            ends.append(start + size)
+            sizes.append(np.full(len(start), size))
+            pieces.append(piece)
+        ends, sizes, pieces = map(np.concatenate, (ends, sizes, pieces))
+        order = np.lexsort((-sizes, ends))
+        best, taken, allowed = [-1] * (length + 1), [0] * (length + 1), {}
+        for end, size, piece in zip(ends[order].tolist(), sizes[order].tolist(), pieces[order].tolist(), strict=True):
+            start = end - size
+            if taken[end] or (start and not taken[start]):
+                continue
+            pair = best[start], piece
+            if min(pair) >= 0:
+                if pair not in allowed:
+                    allowed[pair] = self._may_follow(*pair)
+                if not allowed[pair]:
+                    continue
+            best[end], taken[end] = piece, size
+        return np.array([best]), np.array([taken])
+
     def split(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words of one length, one word after the other, and how many each word has."""
         best, sizes = self._search(words)
@@ -196,6 +249,7 @@ class Vocabulary:
         space = codes == SPACE
         begins = space.copy()
         begins[1:] &= ~space[:-1]
+        begins[1:] |= ~self.neighbours[self._pair_hashes(codes)]
         text_starts = np.cumsum(sizes) - sizes
         begins[text_starts[sizes > 0]] = True
         starts = np.flatnonzero(begins)
