@@ -31,40 +31,64 @@ ORDER_ARCHIVE_COLUMNS = [
     "items_count",
     "event_date",
 ]
+TIMELY_ORDER_COLUMNS = [*ARRIVAL_ORDER, "order_id", "event_id", "event_timestamp", "amount", "currency"]
 # Orders arriving later than this after their event time are left out of the stream join.
 ORDER_LATENESS = dt.timedelta(minutes=30)
 PAYMENT_DELAY = "4 minutes"
+# Orders are remembered in this many groups by the hash of their id.
+ORDER_GROUPS = 1024
+ORDER_GROUP = "_order_group"
 
 
-class FirstArrival(StatefulProcessor):
-    """Per key the record that arrived first, also where several arrive in one micro-batch."""
+class FirstArrivals(StatefulProcessor):
+    """Per order the record that arrived first, also where several arrive in one micro-batch.
+
+    A group holds many orders, so that each is a row of a frame rather than a call of its own.
+    """
 
     def __init__(self, remembered: dt.timedelta) -> None:
         self.remembered_ms = int(remembered.total_seconds() * 1000)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.seen = handle.getValueState("seen", "seen boolean")
+        self.seen = handle.getValueState("seen", "order_ids array<string>, until_ms array<bigint>")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        first = None
-        for batch in rows:
-            known = batch if first is None else pd.concat([first, batch])
-            first = known.sort_values(ARRIVAL_ORDER).head(1)
-        if first is None or self.seen.exists():
+        first = _first_per_order(pd.concat([_first_per_order(batch) for batch in rows]))
+        order_ids, until_ms = self._remembered()
+        new = first[~first["order_id"].isin(order_ids)]
+        if new.empty:
             return
-        self.seen.update((True,))
-        self.handle.registerTimer(int(first["event_timestamp"].iloc[0].timestamp() * 1000) + self.remembered_ms)
-        yield first
+        event_ms = new["event_timestamp"].astype("datetime64[ms]").astype("int64")
+        self._remember(order_ids + new["order_id"].tolist(), until_ms + (event_ms + self.remembered_ms).tolist())
+        yield new[TIMELY_ORDER_COLUMNS]
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.seen.clear()
+        now = timerValues.getCurrentWatermarkInMs()
+        kept = [(order_id, until) for order_id, until in zip(*self._remembered()) if until > now]
+        self._remember([order_id for order_id, _ in kept], [until for _, until in kept])
         yield from ()
 
+    def _remembered(self) -> tuple[list[str], list[int]]:
+        order_ids, until_ms = self.seen.get() or ([], [])
+        return list(order_ids), list(until_ms)
+
+    def _remember(self, order_ids: list[str], until_ms: list[int]) -> None:
+        """Keep these orders, and come back when the first of them may be forgotten."""
+        if order_ids:
+            self.seen.update((order_ids, until_ms))
+            self.handle.registerTimer(min(until_ms))
+        else:
+            self.seen.clear()
+
     def close(self) -> None:
         pass
 
 
+def _first_per_order(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values(ARRIVAL_ORDER).drop_duplicates("order_id")
+
+
 def start_order_ingest(orders_stream: DataFrame, archive: str, quarantine: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Archive usable orders by event date and quarantine the rest with their raw payload.
 
@@ -101,12 +125,13 @@ def timely_orders(orders_stream: DataFrame, lateness: dt.timedelta = ORDER_LATEN
     """
     decoded = decode_orders(orders_stream).filter(F.col("valid"))
     limit = F.timestamp_micros(F.unix_micros("event_timestamp") + F.lit(int(lateness.total_seconds() * MICROS_PER_SECOND)))
-    timely = decoded.filter(F.col("ingest_ts") <= limit).select(*ARRIVAL_ORDER, "order_id", "event_id", "event_timestamp", "amount", "currency")
+    timely = decoded.filter(F.col("ingest_ts") <= limit).select(*TIMELY_ORDER_COLUMNS)
     delay = f"{int(lateness.total_seconds())} seconds"
     return (
         timely.withWatermark("event_timestamp", delay)
-        .groupBy("order_id")
-        .transformWithStateInPandas(FirstArrival(lateness), timely.schema, "Append", "eventTime", eventTimeColumnName="event_timestamp")
+        .withColumn(ORDER_GROUP, F.pmod(F.hash("order_id"), F.lit(ORDER_GROUPS)))
+        .groupBy(ORDER_GROUP)
+        .transformWithStateInPandas(FirstArrivals(lateness), timely.schema, "Append", "eventTime", eventTimeColumnName="event_timestamp")
     )
 
 

@@ -106,6 +106,23 @@ def test_first_arrival_of_an_order_is_joined_whatever_its_place_in_the_micro_bat
     assert [(r.order_id, float(r.order_amount), r.status) for r in out] == [("o", 23.0, "matched")]
 
 
+def test_orders_are_remembered_in_groups_until_the_watermark_passes(spark):
+    """The stateful step is called for groups of orders, not for each order (orders made up for the test)."""
+    root = tempfile.mkdtemp(prefix="order-groups-")
+    closing = dt.datetime(2100, 1, 1, tzinfo=UTC)
+    placed = [(_order(f"o{i % 3000}", T0, 10.0 + i // 3000), T0 + dt.timedelta(seconds=i // 3000)) for i in range(3500)]
+    again = [(_order("o7", T0, 99.0), T0 + dt.timedelta(minutes=1))]
+    o_path = _land(spark, f"{root}/orders", [placed, again, [(_order("close-order", closing), closing)]])
+    timely = orders.timely_orders(message_file_stream(spark, o_path, max_files_per_trigger=1))
+    query = stateful.start_append(timely, f"{root}/out", f"{root}/checkpoint", monitor.BACKFILL)
+    query.awaitTermination()
+    out = [(r.order_id, float(r.amount)) for r in spark.read.parquet(f"{root}/out").collect()]
+    assert sorted(out) == sorted([(f"o{i}", 10.0) for i in range(3000)] + [("close-order", 10.0)])
+    remembered = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert 0 < remembered[0] <= orders.ORDER_GROUPS
+    assert remembered[-1] == 1
+
+
 def test_late_dead_letters_are_counted_after_current_invalid_batches(spark):
     root = tempfile.mkdtemp(prefix="dlq-")
     now = T0 + dt.timedelta(hours=1)
