@@ -35,12 +35,16 @@ def payment_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_archive_compaction(spark: SparkSession, folder: str, batches: int = 6) -> DataFrame:
-    """Archive the topic in several micro-batches by arrival time, merge the small files they leave, and read the archive back."""
+    """Archive the topic in several micro-batches by arrival time, merge the small files they leave, and read the archive back.
+
+    Each micro-batch takes a file for every core, as decoding is CPU-heavy and a small file is read by one task.
+    """
     configure(spark)
+    files = spark.sparkContext.defaultParallelism
     layout = monitor.MonitorLayout(new_job_dir(spark, "payment_archive_compaction"))
     landed, compacted = f"{layout.root}/landed", f"{layout.root}/compacted_archive"
-    read_messages(spark, folder).repartitionByRange(batches, "ingest_ts").write.parquet(landed)
-    topic = message_file_stream(spark, landed, max_files_per_trigger=1)
+    read_messages(spark, folder).repartitionByRange(batches * files, "ingest_ts").write.parquet(landed)
+    topic = message_file_stream(spark, landed, max_files_per_trigger=files)
     monitor.start_archive(monitor.routed_stream(topic), layout, monitor.BACKFILL).awaitTermination()
     compaction.compact_archive(spark, layout.archive, compacted)
     return compaction.read_compacted_archive(spark, layout.archive, compacted)

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from paysentinel.plans import streams
 from paysentinel.sources.streams import message_file_stream
 from paysentinel.streaming import compaction, monitor
 from tests.rows import UTC, iso, messages, payment
@@ -71,3 +72,14 @@ def test_empty_archive(spark, tmp_path):
     monitor.start_archive(monitor.routed_stream(message_file_stream(spark, landed)), layout, monitor.BACKFILL).awaitTermination()
     assert compaction.compact_archive(spark, layout.archive, str(tmp_path / "merged")) == 0
     assert compaction.read_compacted_archive(spark, layout.archive, str(tmp_path / "merged")).count() == 0
+
+
+def test_every_micro_batch_of_the_archive_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    arrivals = [DAY + dt.timedelta(seconds=i) for i in range(400)]
+    messages(spark, [(payment(event_id=f"e{i}", event_timestamp=iso(t)), t) for i, t in enumerate(arrivals)]).write.parquet(str(tmp_path / "payment_messages.parquet"))
+    root = str(tmp_path / "job")
+    monkeypatch.setattr(streams, "new_job_dir", lambda *_: root)
+    archived = streams.payment_archive_compaction(spark, str(tmp_path), batches=2)
+    assert sorted(r.event_id for r in archived.collect()) == sorted(f"e{i}" for i in range(400))
+    batches = [log.read_text().count('"path"') for log in (tmp_path / "job" / "archive" / "_spark_metadata").glob("[0-9]*")]
+    assert len(batches) == 2 and min(batches) > 1
