@@ -25,6 +25,10 @@ JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
+#: Member of the object that is put behind a payload to see where the payload ends.
+END = "_end"
+
+
 def payload_schema(contract: RecordContract) -> T.StructType:
     return T.StructType([T.StructField(n, T.VariantType(), True) for n in contract.names])
 
@@ -33,20 +37,20 @@ def _only_value(text: Column, schema: T.DataType, take) -> Column:
     """The one JSON value that ``text`` consists of, as ``take`` reads it from a parsed array; null for anything else.
 
     The parser stops after the first value.  As the first of two array members,
-    with ``{}`` behind it, text after the value is a syntax error or changes
-    the number of members.  Text with a bracket could close that array itself; it
-    must also be the only member of an array inside an array, which no text fits that closes the first.
-    The array is bound to a lambda so that it is parsed once.
+    with an object behind it, text after the value is a syntax error or changes
+    the number of members.  Text with a bracket could close that array itself, with an
+    object of its own in second place; the one put there therefore holds the text's digest, which no text contains.
+    ``take`` gets the array and that digest.  The array is bound to a lambda so that it is parsed once.
     """
-    array = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, STRICT)
-    inner = F.from_json(F.concat(F.lit("[["), text, F.lit("]]")), "array<array<struct<event_id:string>>>", STRICT)
-    alone = ~F.contains(text, F.lit("]")) | F.coalesce(F.size(F.get(inner, F.lit(0))) == 1, F.lit(False))
-    return F.get(F.transform(F.array(F.when(alone, array)), take), F.lit(0))
+    digest = F.when(F.contains(text, F.lit("]")), F.sha2(text, 256)).otherwise(F.lit(""))
+    array = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":"'), digest, F.lit('"}]')), schema, STRICT)
+    return F.get(F.transform(F.array(array), lambda a: take(a, digest)), F.lit(0))
 
 
 def parse_payload(text: Column, contract: RecordContract) -> Column:
     """Parse payload text into a struct of variant members; null when it is not exactly one JSON object."""
-    return _only_value(text, T.ArrayType(payload_schema(contract)), lambda a: F.when(F.size(a) == 2, F.get(a, F.lit(0))))
+    schema = T.ArrayType(payload_schema(contract).add(END, T.StringType()))
+    return _only_value(text, schema, lambda a, end: F.when((F.size(a) == 2) & (F.get(a, F.lit(1)).getField(END) == end), F.get(a, F.lit(0))))
 
 
 def is_object(parsed: Column) -> Column:
@@ -105,8 +109,8 @@ def read_member(parsed: Column, name: str, kind: str) -> Column:
 def object_member_names(text: Column) -> Column:
     """Top-level member names of a JSON object payload (null when not an object)."""
 
-    def names(a: Column) -> Column:
-        only = F.try_variant_get(a, "$[1]", "variant").isNotNull() & F.try_variant_get(a, "$[2]", "variant").isNull()
+    def names(a: Column, end: Column) -> Column:
+        only = (F.try_variant_get(a, f"$[1].{END}", "string") == end) & F.try_variant_get(a, "$[2]", "variant").isNull()
         return F.when(only, F.map_keys(F.try_variant_get(a, "$[0]", "map<string,variant>")))
 
     return _only_value(text, T.VariantType(), names)
